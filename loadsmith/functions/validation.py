@@ -92,8 +92,12 @@ def clean_string(c: Column | str, error: Column) -> Column:
 def clean_decimal(c: Column | str, error: Column, precision: int, scale: int) -> Column:
     """The number rounded half up to ``scale``, or NULL when blank or failed."""
     c = _col(c)
-    return F.when(~is_blank(c) & error.isNull(),
-                  strip_commas(c).try_cast(T.DecimalType(precision, scale)))
+    kind = T.DecimalType(precision, scale)
+    text = strip_commas(c)
+    # The decimal cast rejects a zero with a huge exponent (0e50); it is still zero.
+    value = F.coalesce(text.try_cast(kind),
+                       F.when(text.try_cast(T.DoubleType()) == 0, F.lit(0).cast(kind)))
+    return F.when(~is_blank(c) & error.isNull(), value)
 
 
 def clean_date(c: Column | str, error: Column, fmt: str) -> Column:
