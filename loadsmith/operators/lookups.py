@@ -127,14 +127,16 @@ def resolve_key(df: DataFrame, row_key: str, code: str, code_type: str,
                                           F.col(lookup_value_col).alias("target"))))
     hits = (exploded.join(targets, ["kind", "probe"], "inner")
             .groupBy(row_key).agg(F.min(F.struct("step", "target")).alias("_hit")))
-    names = F.array(*[F.lit(s) for s in RESOLUTION_STEPS])
+    step = F.col("_hit.step")
+    step_name = F.lit("none")
+    for i, name in reversed(list(enumerate(RESOLUTION_STEPS, start=1))):
+        step_name = F.when(step == i, F.lit(name)).otherwise(step_name)
     resolved = df.select(row_key, code, code_type).join(hits, row_key, "left")
     if not verify_direct:
         unchecked = direct & c.isNotNull()
         ndg = F.when(unchecked, c).otherwise(F.col("_hit.target"))
-        by = F.when(unchecked, F.lit("direct")).otherwise(
-            F.coalesce(F.element_at(names, F.col("_hit.step")), F.lit("none")))
+        by = F.when(unchecked, F.lit("direct")).otherwise(step_name)
     else:
         ndg = F.col("_hit.target")
-        by = F.coalesce(F.element_at(names, F.col("_hit.step")), F.lit("none"))
+        by = step_name
     return resolved.select(row_key, code, ndg.alias("resolved_ndg"), by.alias("resolved_by"))
