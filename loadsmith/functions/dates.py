@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Encoded time types of an instrument fixing, as the schema enumerates them.
@@ -23,19 +23,23 @@ def whole_months(start: Column, end: Column) -> Column:
     return F.when(full, m).otherwise(m - 1).cast("int")
 
 
-def stepped_dates(start: Column, months: Column, count: Column) -> Column:
-    """Array of ``count`` dates: start stepped i*months months, i = 0..count-1.
+def with_stepped_dates(df: DataFrame, start: Column, months: Column, count: Column,
+                       name: str) -> DataFrame:
+    """Adds array column ``name``: ``count`` dates, start stepped i*months months (i = 0..count-1).
 
     Each step clamps the day to the month's length, and once a date of the series
     is a month end every later date is the last day of its month (30 Jan, 28 Feb,
-    31 Mar).  Closed form: the plain ``add_months`` series up to the first month
-    end, then ``last_day`` of each later date.
+    31 Mar).  Closed form: the plain ``add_months`` series up to its first month
+    end, then ``last_day`` of each later date.  The intermediate arrays are
+    separate columns so that no lambda recomputes a whole array per element.
     """
-    plain = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.add_months(start, i * months))
-    first_end = F.array_position(F.transform(plain, lambda d: is_month_end(d)), True)
-    return F.when(count <= 0, F.array().cast("array<date>")).otherwise(
-        F.transform(plain, lambda d, i: F.when((first_end > 0) & (i + 1 >= first_end), F.last_day(d))
-                    .otherwise(d)))
+    plain, first_end = f"{name}__plain", f"{name}__first_end"
+    df = df.withColumn(plain, F.when(count > 0, F.transform(
+        F.sequence(F.lit(0), count - 1), lambda i: F.add_months(start, i * months))))
+    df = df.withColumn(first_end, F.array_position(F.transform(F.col(plain), is_month_end), True))
+    fe = F.col(first_end)
+    dates = F.transform(F.col(plain), lambda d, i: F.when((fe > 0) & (i + 1 >= fe), F.last_day(d)).otherwise(d))
+    return df.withColumn(name, F.coalesce(dates, F.array().cast("array<date>"))).drop(plain, first_end)
 
 
 def decode_time(value: Column, time_type: Column, zone: Column, anchor: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import stepped_dates, whole_months
+from ..functions.dates import whole_months, with_stepped_dates
 
 # Amortization kinds that repay in equal instalments; any other kind is a bullet.
 AMORTIZING_KINDS = [3, 4]
@@ -47,11 +47,13 @@ def reject_reason(months: Column, nominal: Column, periods: Column, kind: Column
             .when((periods == 0) & kind.isin(*AMORTIZING_KINDS), F.lit("no_whole_period")))
 
 
-def schedule_rows(start: Column, end: Column, months: Column, nominal: Column,
-                  periods: Column, amount: Column) -> Column:
-    """Array of (period, payment_date, nominal_eur_val, amount_eur_val) structs for one position."""
+def schedule_rows(dates: Column, end: Column, nominal: Column, periods: Column, amount: Column) -> Column:
+    """Array of (period, payment_date, nominal_eur_val, amount_eur_val) structs for one position.
+
+    ``dates`` holds the stepped dates of periods 0..n-1 (two dates for a bullet
+    without a whole period).
+    """
     full = periods >= 1
-    dates = stepped_dates(start, months, F.when(full, periods).otherwise(F.lit(2)))
     last = F.when(full, periods).otherwise(F.lit(1))
 
     def row(i: Column) -> Column:
@@ -83,9 +85,11 @@ def repayment_schedule(positions: DataFrame, keep: list[str], start: str = "last
     staged = base.withColumn("_reason", reason)
     rejects = staged.where(F.col("_reason").isNotNull()).select(*keep, F.col("_reason").alias("reason"))
     good = staged.where(F.col("_reason").isNull())
-    amount = instalment(F.col("_p"), F.col("_n"), F.col("_kind"))
-    rows = good.select(*keep, F.inline(schedule_rows(F.col("_s"), F.col("_e"), F.col("_k"), F.col("_p"),
-                                                     F.col("_n"), amount)))
+    good = good.withColumn("_a", instalment(F.col("_p"), F.col("_n"), F.col("_kind")))
+    good = with_stepped_dates(good, F.col("_s"), F.col("_k"),
+                              F.when(F.col("_n") >= 1, F.col("_n")).otherwise(F.lit(2)), "_dates")
+    rows = good.select(*keep, F.inline(schedule_rows(F.col("_dates"), F.col("_e"), F.col("_p"),
+                                                     F.col("_n"), F.col("_a"))))
     rows = rows.select(*keep, F.col("period").cast("int"), "payment_date", "nominal_eur_val", "amount_eur_val",
                        F.year("payment_date").alias("year"), F.quarter("payment_date").alias("quarter"),
                        F.month("payment_date").alias("month"))
