@@ -1,0 +1,69 @@
+"""Row pipelines: derived columns, filters, keyed joins and sorts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def derive_columns(df: DataFrame, variables: dict[str, Column], outputs: Sequence[str | Column]) -> DataFrame:
+    """Add ``variables`` in order (later ones may use earlier ones), then project ``outputs``.
+
+    Variables that are not among the outputs are dropped, like the working
+    fields of a row pipeline; Catalyst collapses the projections into one.
+    """
+    for name, expr in variables.items():
+        df = df.withColumn(name, expr)
+    return df.select(*outputs)
+
+
+def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where the condition is true (NULL counts as false)."""
+    return df.where(condition)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on several key columns of the same names."""
+    return left.join(right, list(keys), how)
+
+
+def pending_rows(history: DataFrame, staging: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """History rows whose key is staged with a row meeting ``condition`` (each row once)."""
+    staged = staging.where(condition).select(*keys).distinct()
+    return history.join(staged, list(keys), "left_semi")
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], within_partitions: bool = False) -> DataFrame:
+    """Ascending sort; ``within_partitions`` sorts each partition only (before a write)."""
+    return df.sortWithinPartitions(*keys) if within_partitions else df.orderBy(*keys)
+
+
+def calendar_parts(d: Column) -> list[Column]:
+    """Year, quarter and month of a date."""
+    return [F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month")]
+
+
+def active_as_of(dimension: DataFrame, at=None, flag: str = "active_flag") -> DataFrame:
+    """Versions active now (flag 'Y') or, given ``at``, whose half-open range holds ``at``."""
+    if at is None:
+        return dimension.where(F.col(flag) == "Y")
+    ts = F.lit(at).cast("timestamp_ntz")
+    return dimension.where((F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to"))))
+
+
+def load_fact(df: DataFrame, dimensions: Sequence[tuple[DataFrame, str, str, str]],
+              degenerate: Sequence[str], measures: Sequence[str | Column]) -> DataFrame:
+    """Star-schema fact rows: one surrogate key per dimension, degenerate keys and measures.
+
+    Each dimension is ``(table, fact_column, natural_key, surrogate_key)``; a
+    fact row whose natural key is missing from a dimension gets a NULL key.
+    """
+    out = df
+    keys = []
+    for table, fact_col, natural, surrogate in dimensions:
+        right = table.select(F.col(natural).alias(f"_{surrogate}_nk"), F.col(surrogate))
+        out = out.join(right, F.col(fact_col) == F.col(f"_{surrogate}_nk"), "left").drop(f"_{surrogate}_nk")
+        keys.append(surrogate)
+    return out.select(*degenerate, *keys, *measures)

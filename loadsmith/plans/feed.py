@@ -233,12 +233,19 @@ WHERE trade_date IS NOT NULL AND date_diff('day', trade_date, CAST(received_at A
 def mark_resent(feed: DataFrame) -> DataFrame:
     """Adds ``original_row_id``: the first arrival of the row's content (itself for originals).
 
-    Rows are grouped by their content (NULLs equal), which are naturally small
-    groups of re-sends; the window keeps the earliest arrival, ties to the
-    smaller row id.
+    The original of each content group (NULLs equal) is found with a map-side
+    combined ``min(struct(received_at, row_id))`` aggregation and joined back
+    on the content with NULL-safe equality, so even one group of copies holding
+    a large share of the feed is split by adaptive skew handling instead of
+    being sorted in one task.
     """
-    w = Window.partitionBy(*CONTENT_COLUMNS).orderBy("received_at", "row_id")
-    return feed.withColumn("original_row_id", F.first("row_id").over(w))
+    firsts = feed.groupBy(*[F.col(c).alias(f"_k_{c}") for c in CONTENT_COLUMNS]).agg(
+        F.min(F.struct("received_at", "row_id"))["row_id"].alias("original_row_id"))
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in CONTENT_COLUMNS]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return feed.join(firsts, cond, "inner").drop(*[f"_k_{c}" for c in CONTENT_COLUMNS])
 
 
 def feed_resent_rows(spark: SparkSession, root: str) -> DataFrame:
