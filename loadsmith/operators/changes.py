@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .ordered import DEFAULT_WIDTH, with_neighbours, with_running_sum
+
 # Operation codes of a change row.
 INSERT, UPDATE, DELETE, REJECT = 0, 1, 2, 3
 VALID_OPS = [INSERT, UPDATE, DELETE]
@@ -105,47 +107,52 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str, seq: str, val
     return joined.select(F.inline(F.array_compact(F.array(*outputs)))).select(*target.columns)
 
 
-def commit_groups(df: DataFrame, batch: str, seq: str, marker: str = "marker") -> DataFrame:
+def commit_groups(df: DataFrame, batch: str, seq: str, marker: str = "marker",
+                  width: int = DEFAULT_WIDTH) -> DataFrame:
     """Rows of committed transaction groups, cut at commit and rollback markers.
 
     Within a batch in sequence order, a group starts at the first row, at every
     *_BEFORE row and after every *_AFTER row.  Its outcome is its last row's
     *_AFTER marker, else the *_BEFORE marker that starts the next group, else
     commit.  Markers compare exactly; other values continue the group.
+
+    Neighbouring rows and group numbers come from bucketed windows, and each
+    group's outcome is joined back from a map-side combined aggregate, so a
+    batch holding most of the rows is still spread over many tasks.
     """
-    w = Window.partitionBy(batch).orderBy(seq)
     m = F.col(marker)
-    is_before = F.coalesce(m.isin(*BEFORE_MARKERS), F.lit(False))
-    is_after = F.coalesce(m.isin(*AFTER_MARKERS), F.lit(False))
-    prev_after = F.coalesce(F.lag(is_after).over(w), F.lit(True))
-    staged = df.withColumn("_start", is_before | prev_after)
-    staged = staged.withColumn("_gid", F.sum(F.col("_start").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    next_start = F.lead("_start").over(w)
-    next_marker = F.lead(marker).over(w)
-    last_in_group = next_start.isNull() | next_start
-    outcome = (F.when(~last_in_group, F.lit(None))
-               .when(is_after, m)
-               .when(next_marker.isin(*BEFORE_MARKERS), next_marker)
-               .otherwise(F.lit(COMMIT_AFTER)))
-    staged = staged.withColumn("_outcome", outcome)
-    staged = staged.withColumn("_group_outcome", F.max("_outcome").over(Window.partitionBy(batch, "_gid")))
-    return staged.where(F.col("_group_outcome").startswith("COMMIT")).drop(
-        "_start", "_gid", "_outcome", "_group_outcome")
+    flagged = df.withColumn("_af", F.coalesce(m.isin(*AFTER_MARKERS), F.lit(False))) \
+        .withColumn("_bf", F.coalesce(m.isin(*BEFORE_MARKERS), F.lit(False)))
+    near = with_neighbours(flagged, [batch], seq, ["_af", marker], width)
+    prev_after = F.coalesce(F.col("_prev._af"), F.lit(True))
+    next_marker = F.col(f"_next.{marker}")
+    next_before = F.coalesce(next_marker.isin(*BEFORE_MARKERS), F.lit(False))
+    staged = near.withColumn("_start", (F.col("_bf") | prev_after).cast("int"))
+    staged = with_running_sum(staged, [batch], seq, "_start", "_gid", width)
+    last_in_group = F.col("_next").isNull() | next_before | F.col("_af")
+    outcome = (F.when(F.col("_af"), m).when(next_before, next_marker).otherwise(F.lit(COMMIT_AFTER)))
+    outcomes = (staged.where(last_in_group).groupBy(batch, "_gid")
+                .agg(F.max(outcome).alias("_outcome")))
+    committed = outcomes.where(F.col("_outcome").startswith("COMMIT")).select(batch, "_gid")
+    return staged.join(committed, [batch, "_gid"], "left_semi").drop(
+        "_af", "_bf", "_prev", "_next", "_start", "_gid")
 
 
 def track_changes(changes: DataFrame, state: DataFrame, key: str, seq: str,
-                  values: Sequence[str]) -> DataFrame:
+                  values: Sequence[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Adds ``kind``: insert, update or unchanged against the state left by earlier rows.
 
     The state of a key starts as its stored values (``state``) and takes the
-    values of every earlier change row; NULL equals NULL.
+    values of every earlier change row; NULL equals NULL.  The previous change
+    of a key comes from bucketed windows, so a key with very many changes is
+    not sorted in one task.
     """
     stored = state.select(key, F.struct(*values).alias("_stored"))
-    w = Window.partitionBy(key).orderBy(seq)
-    joined = changes.join(stored, key, "left")
+    near = with_neighbours(changes, [key], seq, list(values), width)
+    joined = near.join(stored, key, "left")
     current = F.struct(*values)
-    before = F.coalesce(F.lag(current).over(w), F.col("_stored"))
+    previous = F.when(F.col("_prev").isNotNull(), F.struct(*[F.col(f"_prev.{v}").alias(v) for v in values]))
+    before = F.coalesce(previous, F.col("_stored"))
     kind = (F.when(before.isNull(), F.lit("insert"))
             .when(before.eqNullSafe(current), F.lit("unchanged")).otherwise(F.lit("update")))
-    return joined.withColumn("kind", kind).drop("_stored")
+    return joined.withColumn("kind", kind).drop("_stored", "_prev", "_next")

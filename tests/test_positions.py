@@ -130,3 +130,32 @@ def test_commit_groups(spark):
     df = spark.createDataFrame([(1, i + 1, m) for i, m in enumerate(markers)], "batch long, seq long, marker string")
     kept = [r.seq for r in commit_groups(df, "batch", "seq").orderBy("seq").collect()]
     assert kept == [1, 2, 4, 7]
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 1000])
+def test_bucketed_windows_cross_bucket_edges(spark, width):
+    markers = ["CONTINUE", "COMMIT_AFTER", "CONTINUE", "ROLLBACK_BEFORE", "COMMIT_BEFORE", "ROLLBACK_AFTER", "CONTINUE"]
+    df = spark.createDataFrame([(1, i + 1, m) for i, m in enumerate(markers)], "batch long, seq long, marker string")
+    kept = [r.seq for r in commit_groups(df, "batch", "seq", width=width).orderBy("seq").collect()]
+    assert kept == [1, 2, 4, 7]
+    state = spark.createDataFrame([(1, "a")], "key long, value string")
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "x"), (4, 2, "x"), (5, 1, "a")],
+                                 "seq long, key long, value string")
+    got = [r.kind for r in track_changes(rows, state, "key", "seq", ["value"], width=width).orderBy("seq").collect()]
+    assert got == ["unchanged", "update", "insert", "unchanged", "update"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_small_buckets_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    changes = spark.read.parquet(f"{root}/position_changes.parquet")
+    positions = spark.read.parquet(f"{root}/positions.parquet")
+    lo = changes.agg(F.min("change_seq")).first()[0]
+    shifted = changes.withColumn("change_seq", F.col("change_seq") - lo)
+    kept = commit_groups(shifted, "batch_id", "change_seq", width=7).select(
+        (F.col("change_seq") + lo).alias("change_seq"), "batch_id", "position_id", "op")
+    assert_same_rows(kept, p.COMMITTED_CHANGE_GROUPS_SQL, root)
+    kinds = track_changes(shifted.where("op IN (0, 1)"), positions, "position_id", "change_seq",
+                          p.CHANGE_VALUES, width=5).select(
+        (F.col("change_seq") + lo).alias("change_seq"), "position_id", "kind")
+    assert_same_rows(kinds, p.TRACK_POSITION_CHANGE_KINDS_SQL, root)
