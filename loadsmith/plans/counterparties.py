@@ -196,3 +196,14 @@ SELECT r.resolved_ndg, count(*) AS feed_rows, count(v.net_amount) AS priced_rows
 FROM ({RESOLVED_FEED_SQL}) r JOIN v USING (row_id) JOIN o USING (row_id)
 WHERE r.resolved_ndg IS NOT NULL GROUP BY 1
 """
+
+
+COUNTERPARTY_MATCH_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT 'm' || matchcode AS a, 'a' || ndg AS b FROM matchcodes WHERE ndg IS NOT NULL),
+     u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+     reach(src, dst) AS (SELECT a, a FROM u UNION SELECT r.src, u.b FROM reach r JOIN u ON u.a = r.dst),
+     acc AS (SELECT src, min(substr(dst, 2)) FILTER (WHERE starts_with(dst, 'a')) AS cluster_id,
+                    count(DISTINCT dst) FILTER (WHERE starts_with(dst, 'a')) AS cluster_size
+             FROM reach WHERE starts_with(src, 'a') GROUP BY src)
+SELECT substr(src, 2) AS ndg, cluster_id, cluster_size FROM acc
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.keys import assign_surrogate_keys
 from ..operators.lookups import lookup_columns
+from ..operators.ordered import with_neighbours, with_running_sum
 from ..operators.selection import keep_group_max, latest_per_key, top_n_per_group
 from ..session import new_location
 from ..sources.sinks import read_back, write_split, write_table
@@ -302,15 +303,19 @@ def trade_contract_lateral(spark: SparkSession, root: str, k: int = 3) -> DataFr
                  .where(F.col("isin").isNotNull() & F.col("con_expiry").isNotNull())
                  .select(F.col("id").alias("contract_id"), F.upper("isin").alias("isin_key"),
                          "con_expiry"))
-    by_isin = Window.partitionBy("isin_key").orderBy("con_expiry", "contract_id")
-    ranked = contracts.withColumn("crank", F.row_number().over(by_isin))
+    # Rank contracts per ISIN by (expiry, id) with day-bucketed windows, so an
+    # ISIN with very many contracts is spread over its expiry days.
+    by_day = F.to_date("con_expiry")
+    ranked = with_running_sum(contracts.withColumn("_one", F.lit(1)), ["isin_key"], ["con_expiry", "contract_id"],
+                              "_one", "crank", bucket=by_day).drop("_one")
+    ranked = with_neighbours(ranked, ["isin_key"], ["con_expiry", "contract_id"], [], bucket=by_day)
+    ranked = ranked.withColumn("t1", F.col("_next._o0")).drop("_prev", "_next")
     # The trades' first and last day: one scalar pair bounds the day grid.
     lo, hi = trades.agg(F.min(F.to_date("trade_time")), F.max(F.to_date("trade_time"))).first()
     if lo is None:
         return spark.createDataFrame([], TRADE_CONTRACT_SCHEMA)
     # Interval c holds the times at which exactly c contracts of the ISIN have expired.
-    starts = ranked.select("isin_key", F.col("crank").alias("c"), F.col("con_expiry").alias("t0"),
-                           F.lead("con_expiry").over(by_isin).alias("t1"))
+    starts = ranked.select("isin_key", F.col("crank").alias("c"), F.col("con_expiry").alias("t0"), "t1")
     before_first = ranked.where(F.col("crank") == 1).select(
         "isin_key", F.lit(0).alias("c"), F.lit(None).cast("timestamp_ntz").alias("t0"),
         F.col("con_expiry").alias("t1"))
@@ -326,7 +331,7 @@ def trade_contract_lateral(spark: SparkSession, root: str, k: int = 3) -> DataFr
                .select("sor_trans_id", "isin_key", "c"))
     wanted = located.select("sor_trans_id", "isin_key", "c",
                             F.explode(F.sequence(F.col("c") + 1, F.col("c") + k)).alias("crank"))
-    return (wanted.join(ranked, ["isin_key", "crank"], "inner")
+    return (wanted.join(ranked.drop("t1"), ["isin_key", "crank"], "inner")
             .select("sor_trans_id", "contract_id", "con_expiry",
                     (F.col("crank") - F.col("c")).cast("int").alias("rank")))
 

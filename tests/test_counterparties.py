@@ -24,6 +24,7 @@ from .conftest import assert_same_rows, duck
     (c.counterparty_exposure, c.COUNTERPARTY_EXPOSURE_SQL),
     (c.counterparty_resolution_stats, c.COUNTERPARTY_RESOLUTION_STATS_SQL),
     (c.materialize_preferred_matchcodes, c.MATERIALIZE_PREFERRED_MATCHCODES_SQL),
+    (c.counterparty_match_clusters, c.COUNTERPARTY_MATCH_CLUSTERS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_sql(spark, request, which, job, sql):
