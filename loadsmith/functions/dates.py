@@ -42,32 +42,47 @@ def with_stepped_dates(df: DataFrame, start: Column, months: Column, count: Colu
     return df.withColumn(name, F.coalesce(dates, F.array().cast("array<date>"))).drop(plain, first_end)
 
 
+def ntz_lit(value) -> Column:
+    """A TIMESTAMP_NTZ literal that does not depend on the session or process time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
+
+
+def is_known_zone(zone: Column) -> Column:
+    """True for a time zone name Spark can resolve (an unknown name makes the probe NULL)."""
+    probe = F.try_make_timestamp(F.lit(2000), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), zone)
+    return probe.isNotNull()
+
+
 def decode_time(value: Column, time_type: Column, zone: Column, anchor: Column) -> Column:
     """Turn an encoded time (value, type, zone) into a UTC wall-clock timestamp.
 
     ``date`` is yyyyMMdd and ``datetime`` yyyyMMddHHmmss; ``day``, ``month`` and
     ``year`` add an integer number of units to the anchor date; the three
     ``endOf`` types ignore the value.  The wall time is read in ``zone`` (blank
-    means UTC); an unknown zone or an unparseable value gives NULL.
+    means UTC); an unknown zone or an unparseable value gives NULL.  The result
+    does not depend on the session time zone.
     """
     is_int = value.rlike(INTEGER_PATTERN)
     n = value.try_cast("int")
-    local = (
-        F.when(time_type == "date", F.when(value.rlike(r"^\d{8}\z"),
-                                           F.try_to_timestamp(value, F.lit("yyyyMMdd"))))
-        .when(time_type == "datetime", F.when(value.rlike(r"^\d{14}\z"),
-                                              F.try_to_timestamp(value, F.lit("yyyyMMddHHmmss"))))
-        .when((time_type == "day") & is_int, F.date_add(anchor, n).cast("timestamp"))
-        .when((time_type == "month") & is_int, F.add_months(anchor, n).cast("timestamp"))
-        .when((time_type == "year") & is_int, F.add_months(anchor, n * 12).cast("timestamp"))
-        .when(time_type == "endOfNextMonth", F.last_day(F.add_months(anchor, 1)).cast("timestamp"))
-        .when(time_type == "endOfQuarter",
-              F.last_day(F.add_months(F.trunc(anchor, "quarter"), 2)).cast("timestamp"))
-        .when(time_type == "endOfYear",
-              F.make_date(F.year(anchor), F.lit(12), F.lit(31)).cast("timestamp"))
+    seconds = F.substring(value, 13, 2).cast("decimal(16,6)")
+    full = F.try_make_timestamp_ntz(_digits(value, 1, 4), _digits(value, 5, 2), _digits(value, 7, 2),
+                                    _digits(value, 9, 2), _digits(value, 11, 2), seconds)
+    day_only = F.try_make_timestamp_ntz(_digits(value, 1, 4), _digits(value, 5, 2), _digits(value, 7, 2),
+                                        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    local_day = (
+        F.when((time_type == "day") & is_int, F.date_add(anchor, n))
+        .when((time_type == "month") & is_int, F.add_months(anchor, n))
+        .when((time_type == "year") & is_int, F.add_months(anchor, n * 12))
+        .when(time_type == "endOfNextMonth", F.last_day(F.add_months(anchor, 1)))
+        .when(time_type == "endOfQuarter", F.last_day(F.add_months(F.trunc(anchor, "quarter"), 2)))
+        .when(time_type == "endOfYear", F.make_date(F.year(anchor), F.lit(12), F.lit(31)))
     )
+    local = (F.when(time_type == "date", F.when(value.rlike(r"^\d{8}\z"), day_only))
+             .when(time_type == "datetime", F.when(value.rlike(r"^\d{14}\z"), full))
+             .otherwise(local_day.cast("timestamp_ntz")))
     tz = F.when(zone.isNull() | (F.trim(zone) == ""), F.lit("UTC")).otherwise(zone)
-    seconds = F.second(local) + (F.unix_micros(local) % 1000000) / F.lit(1000000.0)
-    instant = F.try_make_timestamp(F.year(local), F.month(local), F.dayofmonth(local),
-                                   F.hour(local), F.minute(local), seconds.cast("decimal(16,6)"), tz)
-    return F.when(local.isNotNull(), instant.cast("timestamp_ntz"))
+    return F.when(local.isNotNull() & is_known_zone(tz), F.convert_timezone(tz, F.lit("UTC"), local))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_lit
 from ..functions.hashing import row_hash
 from .keys import assign_surrogate_keys
 
@@ -103,12 +104,12 @@ def scd_apply(snapshot: DataFrame, dimension: DataFrame, key: str, tracked: Sequ
               .select(F.col("dimension_id").alias("taba_ldd_id"), F.lit(True).alias("_close")))
     close = F.coalesce(F.col("_close"), F.lit(False))
     changed = {"active_flag": F.when(close, F.lit("N")).otherwise(F.col("active_flag")),
-               "valid_to": F.when(close, F.lit(load_ts).cast("timestamp_ntz")).otherwise(F.col("valid_to"))}
+               "valid_to": F.when(close, ntz_lit(load_ts)).otherwise(F.col("valid_to"))}
     kept = dimension.join(closes, "taba_ldd_id", "left").select(
         *[changed[c].alias(c) if c in changed else F.col(c) for c in dimension.columns])
     opened = classified.where(F.col("action").isin("insert", "update", "reactivate")).select(
         key, "msg_id", F.col("snapshot_hash").alias("md5_hash"), *tracked,
-        F.lit("Y").alias("active_flag"), F.lit(load_ts).cast("timestamp_ntz").alias("valid_from"),
+        F.lit("Y").alias("active_flag"), ntz_lit(load_ts).alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     opened = assign_surrogate_keys(opened, [key], next_id_after, name="taba_ldd_id")
     return kept.unionByName(opened.select(*dimension.columns))
@@ -118,7 +119,7 @@ def scd_terminate(classified: DataFrame, key: str, load_ts) -> DataFrame:
     """Open latest versions whose key is missing from the snapshot, closed at ``load_ts``."""
     return classified.where(F.col("action") == "terminate").select(
         F.col("dimension_id").alias("taba_ldd_id"), key, F.lit("N").alias("active_flag"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("valid_to"))
+        ntz_lit(load_ts).alias("valid_to"))
 
 
 def scd_history(snapshots: DataFrame, loads: DataFrame, key: str, tracked: Sequence[str],

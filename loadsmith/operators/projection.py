@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_lit
+
 
 def derive_columns(df: DataFrame, variables: dict[str, Column], outputs: Sequence[str | Column]) -> DataFrame:
     """Add ``variables`` in order (later ones may use earlier ones), then project ``outputs``.
@@ -49,7 +51,7 @@ def active_as_of(dimension: DataFrame, at=None, flag: str = "active_flag") -> Da
     """Versions active now (flag 'Y') or, given ``at``, whose half-open range holds ``at``."""
     if at is None:
         return dimension.where(F.col(flag) == "Y")
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = ntz_lit(at) if hasattr(at, "isoformat") else F.lit(at).cast("timestamp_ntz")
     return dimension.where((F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to"))))
 
 

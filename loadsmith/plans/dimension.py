@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import ntz_lit
 from ..functions.hashing import row_hash
 from ..operators.dimensions import (latest_versions, route_rows, scd_apply, scd_classify,
                                     scd_history, scd_terminate, snapshot_keys, align_snapshots)
@@ -244,8 +245,8 @@ def counterparties_active_as_of(spark: SparkSession, root: str,
                                 at: dt.datetime = dt.datetime(2023, 6, 30)) -> DataFrame:
     """Dimension versions active at ``at`` (half-open ranges)."""
     dim = read_table(spark, root, "dim_counterparty")
-    active = (F.col("valid_from") <= F.lit(at).cast("timestamp_ntz")) & (
-        F.col("valid_to").isNull() | (F.lit(at).cast("timestamp_ntz") < F.col("valid_to")))
+    active = (F.col("valid_from") <= ntz_lit(at)) & (
+        F.col("valid_to").isNull() | (ntz_lit(at) < F.col("valid_to")))
     return dim.where(active).select("taba_ldd_id", KEY, *TRACKED_ATTRIBUTES)
 
 
