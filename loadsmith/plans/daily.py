@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ..functions.validation import error_rows
 from ..session import new_location
-from ..sources.sinks import path_exists, publish_load, read_published
+from ..sources.sinks import append_rows, new_attempt, path_exists, publish_load, read_published, write_table
 from ..sources.tables import SCHEMAS, read_table
 from .counterparties import resolved_feed
 from .feed import CLEAN_SCHEMA, FEED_RULES, clean_columns, mark_resent, validated_feed
@@ -99,42 +99,49 @@ def publish_load_atomically(spark: SparkSession, root: str, out: str | None = No
     return result
 
 
+FILE_KEY = "file_key"
 FILE_LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+                                T.StructField(FILE_KEY, T.StringType()),
                                 T.StructField("run_id", T.StringType()),
                                 T.StructField("loaded_at", T.TimestampNTZType())])
-FILE_KEY = "file_key"
 
 
-def load_feed_files(spark: SparkSession, root: str, table: str, files: list[str] | None = None,
-                    run_id: str | None = None) -> None:
-    """Load the chosen source files (default all) into the clean table at ``table``.
+def load_feed_files(spark: SparkSession, root: str, table: str, files: list[str] | None = None) -> str:
+    """Load the chosen source files (default all) into the clean table at ``table``; returns the run id.
 
-    The clean table is partitioned by a folder-safe key of the source file and
-    written with dynamic partition overwrite: a rerun replaces exactly the
-    files it loads, and a stopped run commits nothing, since partitions move
-    into place only when the job commits.  Loaded files are then logged.
+    Each run writes its rows into a new run folder, partitioned by a folder-safe
+    key of the source file, and only then logs the files it loaded.  Readers
+    take every file from the latest run that logged it, so loading a file again
+    replaces its rows, and a run stopped before its log entry is never seen.
+    Nothing already written is removed.
     """
+    run_id = new_attempt()
     feed = read_table(spark, root, "trade_feed")
     if files is not None:
         feed = feed.where(F.col("source_file").isin(*files))
     checked = validated_feed(feed, keep=["row_id", "source_file"])
     out = checked.select(*CLEAN_SCHEMA.fieldNames(), F.sha2(F.col("source_file"), 256).alias(FILE_KEY),
                          "source_file")
-    (out.repartition(FILE_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(FILE_KEY).parquet(f"{table}/data"))
+    write_table(out.repartition(FILE_KEY), f"{table}/data/run_id={run_id}", partition_by=[FILE_KEY])
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = (feed.select("source_file").distinct()
-           .select("source_file", F.lit(run_id or stamp.isoformat()).alias("run_id"), F.lit(stamp).alias("loaded_at")))
-    log.write.mode("append").parquet(f"{table}/loaded_files")
+    loaded = feed.select("source_file").distinct().select(
+        "source_file", F.sha2(F.col("source_file"), 256).alias(FILE_KEY),
+        F.lit(run_id).alias("run_id"), F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"))
+    append_rows(loaded, f"{table}/loaded_files")
+    return run_id
 
 
 def read_loaded_feed(spark: SparkSession, table: str) -> DataFrame:
-    if not path_exists(spark, f"{table}/data"):
+    """The clean table: for every logged file, its rows from the latest run that loaded it."""
+    if not path_exists(spark, f"{table}/loaded_files"):
         return spark.createDataFrame([], CLEAN_SCHEMA)
+    log = spark.read.schema(FILE_LOG_SCHEMA).parquet(f"{table}/loaded_files")
+    current = log.groupBy(FILE_KEY).agg(F.max(F.struct("loaded_at", "run_id"))["run_id"].alias("run_id"))
     full = T.StructType(list(CLEAN_SCHEMA.fields) + [T.StructField("source_file", T.StringType()),
+                                                     T.StructField("run_id", T.StringType()),
                                                      T.StructField(FILE_KEY, T.StringType())])
-    return spark.read.schema(full).option("basePath", f"{table}/data").parquet(f"{table}/data") \
-        .select(*CLEAN_SCHEMA.fieldNames())
+    data = spark.read.schema(full).option("basePath", f"{table}/data").parquet(f"{table}/data")
+    return data.join(current, ["run_id", FILE_KEY], "left_semi").select(*CLEAN_SCHEMA.fieldNames())
 
 
 def load_feed_files_idempotent(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

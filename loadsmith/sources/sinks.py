@@ -9,6 +9,7 @@ load ids; readers semi-join it, so a failed load stays invisible.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
+def new_attempt() -> str:
+    """A fresh attempt id: every write of a job output goes to its own new folder."""
+    return uuid.uuid4().hex
+
+
 def append_rows(df: DataFrame, path: str) -> str:
     """Append rows to a table by column name, as one commit."""
     return write_table(df, path, mode="append")
@@ -77,6 +83,7 @@ def write_split(df: DataFrame, name_col: str, path: str) -> str:
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("outputs", T.ArrayType(T.StringType())),
 ])
@@ -91,34 +98,39 @@ def publish_load(spark: SparkSession, root: str, load_id: str,
     """Write every output under its load id, check them, then publish them together.
 
     ``checks`` maps a name to a callable taking the dict of written DataFrames
-    and returning True when the load is acceptable.  The load becomes visible
-    only by the final one-row append to the registry; if a check fails or the
-    run stops before it, readers never see any of its outputs.
+    and returning True when the load is acceptable.  Each run writes into a new
+    attempt folder; the load becomes visible only by the final one-row append to
+    the registry, so if a check fails or the run stops before it, readers never
+    see any of its outputs, and a rerun of the same load id replaces the earlier
+    attempt for readers without touching its files.
     """
+    attempt = new_attempt()
     written: dict[str, str] = {}
     for name, df in outputs.items():
-        path = f"{root}/{name}/load_id={load_id}"
-        write_table(df, path, mode="overwrite")
+        path = f"{root}/{name}/load_id={load_id}/attempt={attempt}"
+        write_table(df, path)
         written[name] = path
     staged = {name: spark.read.parquet(path) for name, path in written.items()}
     for check_name, check in (checks or {}).items():
         if not check(staged):
             raise LoadCheckFailed(f"load {load_id}: check {check_name} failed")
     entry = spark.createDataFrame(
-        [(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(outputs))],
+        [(load_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(outputs))],
         REGISTRY_SCHEMA)
     append_rows(entry, f"{root}/_published")
     return written
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Rows of an output that belong to published loads only."""
+    """Rows of an output that belong to published loads only (the latest attempt of each load)."""
     if not path_exists(spark, f"{root}/_published"):
         return spark.createDataFrame([], schema)
-    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{root}/_published").select("load_id")
-    full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
+    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{root}/_published")
+    latest = registry.groupBy("load_id").agg(F.max(F.struct("published_at", "attempt"))["attempt"].alias("attempt"))
+    full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType()),
+                                               T.StructField("attempt", T.StringType())])
     data = spark.read.schema(full).option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
-    return data.join(registry.distinct(), "load_id", "left_semi").select(*schema.fieldNames())
+    return data.join(latest, ["load_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 def materialize_lookup(spark: SparkSession, build, path: str, refresh: bool = False) -> DataFrame:

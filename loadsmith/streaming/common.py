@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import append_rows, path_exists
+from ..sources.sinks import append_rows, new_attempt, path_exists, write_table
 from ..sources.tables import SCHEMAS
 
 
@@ -28,37 +28,66 @@ def run_available(writer) -> None:
     query.awaitTermination()
 
 
-COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType())])
+COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+class CommitLog:
+    """Append-only log of (epoch, attempt) pairs whose outputs are complete.
+
+    A micro-batch writes its outputs into a new attempt folder and then appends
+    one row here.  A batch replayed after a failure writes a new attempt;
+    readers take one committed attempt per epoch, so nothing is read twice and
+    no earlier file is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def record(self, epoch: int, attempt: str) -> None:
+        append_rows(self.spark.createDataFrame([(epoch, attempt)], COMMIT_SCHEMA), self.path)
+
+    def committed(self, before: int | None = None) -> DataFrame:
+        """One committed attempt per epoch (optionally only epochs before ``before``)."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+        if before is not None:
+            log = log.where(F.col("epoch") < before)
+        return log.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+
+
+def read_committed(spark: SparkSession, path: str, log: CommitLog, schema: T.StructType) -> DataFrame:
+    """Rows of ``<path>/epoch=<e>/attempt=<a>`` folders whose (epoch, attempt) is committed."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+    data = spark.read.schema(full).option("basePath", path).parquet(path)
+    return data.join(log.committed(), ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 class VersionedTable:
     """A table rewritten per micro-batch, safe to replay after a failure.
 
-    Version ``e`` is written to ``<path>/versions/epoch=e`` (overwritten if the
-    batch is replayed) and then recorded in ``<path>/commits``.  A batch reads
-    the newest committed version older than itself, so replaying a batch gives
-    the same result and a half-written version is never read.
+    Each version is written to a new ``<path>/versions/epoch=e/attempt=a``
+    folder and then recorded in the commit log.  A batch reads the newest
+    committed version older than itself, so replaying a batch gives the same
+    result and a half-written version is never read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  initial: Callable[[], DataFrame]):
         self.spark, self.path, self.schema, self.initial = spark, path, schema, initial
-
-    def _committed(self, before: int | None = None) -> int | None:
-        if not path_exists(self.spark, f"{self.path}/commits"):
-            return None
-        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
-        if before is not None:
-            commits = commits.where(F.col("epoch") < before)
-        return commits.agg(F.max("epoch")).first()[0]
-
-    def version(self, epoch: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/epoch={epoch}")
+        self.log = CommitLog(spark, f"{path}/commits")
 
     def latest(self, before: int | None = None) -> DataFrame:
-        epoch = self._committed(before)
-        return self.initial() if epoch is None else self.version(epoch)
+        newest = self.log.committed(before).orderBy(F.col("epoch").desc()).limit(1).collect()
+        if not newest:
+            return self.initial()
+        epoch, attempt = newest[0].epoch, newest[0].attempt
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/epoch={epoch}/attempt={attempt}")
 
     def commit(self, df: DataFrame, epoch: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/versions/epoch={epoch}")
-        append_rows(self.spark.createDataFrame([(epoch,)], COMMIT_SCHEMA), f"{self.path}/commits")
+        attempt = new_attempt()
+        write_table(df.select(*self.schema.fieldNames()), f"{self.path}/versions/epoch={epoch}/attempt={attempt}")
+        self.log.record(epoch, attempt)

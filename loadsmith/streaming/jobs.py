@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 from ..functions.validation import error_rows
 from ..operators.changes import split_rejects
 from ..plans.dimension import DIMENSION_SCHEMA, apply_snapshot
-from ..plans.feed import CLEAN_SCHEMA, FEED_RULES, clean_columns, validated_feed
+from ..plans.feed import CLEAN_SCHEMA, ERROR_LOG_SCHEMA, FEED_RULES, clean_columns, validated_feed
 from ..plans.positions import CHANGE_VALUES, POSITIONS_SCHEMA
 from ..plans.trades import LAST_TRADE_PRODUCT_TYPES, LAST_TRADE_QUANTITIES, LAST_TRADE_SCHEMA
 from ..session import new_location
-from ..sources.sinks import path_exists
+from ..sources.sinks import append_rows, new_attempt, path_exists, write_table
 from ..sources.tables import read_table
-from .common import VersionedTable, run_available, stream_table
+from .common import CommitLog, VersionedTable, read_committed, run_available, stream_table
 
 
 def feed_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -29,23 +29,23 @@ def feed_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
     """
     out = out or new_location(spark, "streams", "feed_ingest")
 
+    log = CommitLog(spark, f"{out}/commits")
+
     def sink(batch: DataFrame, epoch: int) -> None:
         checked = validated_feed(batch, keep_raw=True)
-        clean_columns(checked).write.mode("overwrite").parquet(f"{out}/clean/epoch={epoch}")
-        error_rows(checked, FEED_RULES, ["row_id"]).write.mode("overwrite") \
-            .parquet(f"{out}/errors/epoch={epoch}")
+        attempt = new_attempt()
+        write_table(clean_columns(checked), f"{out}/clean/epoch={epoch}/attempt={attempt}")
+        write_table(error_rows(checked, FEED_RULES, ["row_id"]), f"{out}/errors/epoch={epoch}/attempt={attempt}")
+        log.record(epoch, attempt)
 
     stream = stream_table(spark, source or root, "trade_feed")
     run_available(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
-    return read_epochs(spark, f"{out}/clean", CLEAN_SCHEMA)
+    return read_committed(spark, f"{out}/clean", log, CLEAN_SCHEMA)
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All per-batch partitions of a streamed table (empty when nothing arrived yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path).select(*schema.fieldNames())
+def feed_stream_errors(spark: SparkSession, out: str) -> DataFrame:
+    """The error log written by ``feed_stream_ingest`` into ``out``."""
+    return read_committed(spark, f"{out}/errors", CommitLog(spark, f"{out}/commits"), ERROR_LOG_SCHEMA)
 
 
 def stream_last_trade_per_code(spark: SparkSession, root: str, out: str | None = None,
@@ -90,7 +90,7 @@ def stream_position_upserts(spark: SparkSession, root: str, out: str | None = No
 
     def sink(batch: DataFrame, epoch: int) -> None:
         forwarded, rejected = split_rejects(batch)
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected/epoch={epoch}")
+        write_table(rejected, f"{out}/rejected/epoch={epoch}/attempt={new_attempt()}")
         last = F.max(F.struct("change_seq", "op", *CHANGE_VALUES))
         w = Window.partitionBy("position_id")
         per_key = (forwarded.withColumn("_last_seq", F.max("change_seq").over(w))
@@ -165,12 +165,11 @@ def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None =
         state = table.latest(before=epoch)
         for i, load in enumerate(pending.orderBy("load_ts").collect()):
             snapshot = batch.where(F.col("load_id") == load.load_id)
-            step = f"{out}/work/epoch={epoch}/step={i}"
-            apply_snapshot(spark, state, snapshot, load.load_ts).write.mode("overwrite").parquet(step)
+            step = f"{out}/work/epoch={epoch}/{new_attempt()}"
+            write_table(apply_snapshot(spark, state, snapshot, load.load_ts), step)
             state = spark.read.schema(DIMENSION_SCHEMA).parquet(step)
         table.commit(state, epoch)
-        spark.createDataFrame([(epoch, newest)], COUNTERPARTY_PROGRESS).write.mode("append") \
-            .parquet(f"{out}/progress")
+        append_rows(spark.createDataFrame([(epoch, newest)], COUNTERPARTY_PROGRESS), f"{out}/progress")
 
     snapshots = stream_table(spark, source or root, "cpty_snapshot")
     run_available(snapshots.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))

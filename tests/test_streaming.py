@@ -44,7 +44,7 @@ def test_feed_ingest_survives_restarts(spark, sf001, tmp_path):
     clean = s.feed_stream_ingest(spark, sf001, out=out, source=source)
     assert clean.count() == clean.select("row_id").distinct().count()
     assert _rows(clean) == _rows(f.validate_trade_feed(spark, sf001))
-    errors = spark.read.parquet(f"{out}/errors").drop("epoch")
+    errors = s.feed_stream_errors(spark, out)
     assert errors.count() == clean.where("error_flag = 'E'").count()
 
 
