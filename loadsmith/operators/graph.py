@@ -5,7 +5,9 @@ repeatedly takes the smallest label among itself and its neighbours.  Each
 round is one join of edges to labels plus a map-side combined ``min``
 aggregation, so a node with very many edges is split by adaptive skew
 handling instead of landing whole in one task.  Labels are checkpointed every
-round to cut the lineage; the loop runs until no label changes.
+round to cut the lineage; the loop runs until no label changes.  Each round
+also jumps every label to the label of the node it names, which shortens long
+chains geometrically.
 """
 
 from __future__ import annotations
@@ -30,9 +32,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         offers = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .select(F.col("b").alias("node"), F.col("component").alias("offer")))
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component"))
-                           .alias("component"), (F.col("offer") < F.col("component")).alias("_changed"))
+        stepped = labels.join(best, "node", "left").select(
+            "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
+            F.col("component").alias("_before"))
+        # Pointer jumping: take the label of the node named by the label, which is
+        # in the same component, so long chains settle in logarithmically many rounds.
+        hop = stepped.select(F.col("node").alias("_via"), F.col("component").alias("_hop"))
+        updated = (stepped.join(hop, stepped.component == hop._via, "left")
+                   .select("node", F.least("component", F.coalesce("_hop", "component")).alias("component"),
+                           (F.least("component", F.coalesce("_hop", "component")) < F.col("_before"))
+                           .alias("_changed"))
                    .checkpoint(eager=True))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
