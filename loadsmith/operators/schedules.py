@@ -47,11 +47,14 @@ def reject_reason(months: Column, nominal: Column, periods: Column, kind: Column
             .when((periods == 0) & kind.isin(*AMORTIZING_KINDS), F.lit("no_whole_period")))
 
 
-def schedule_rows(dates: Column, end: Column, nominal: Column, periods: Column, amount: Column) -> Column:
-    """Array of (period, payment_date, nominal_eur_val, amount_eur_val) structs for one position.
-
-    ``dates`` holds the stepped dates of periods 0..n-1 (two dates for a bullet
-    without a whole period).
+def schedule_rows(dates: Column, end: Column, nominal: Column, periods: Column, amount: Column,
+                  stepped_calendar: bool = False) -> Column:
+    """Array of (period, payment_date, nominal_eur_val, amount_eur_val, calendar_date) structs.
+
+    ``dates`` holds the stepped dates of periods 0..n (two dates for a bullet
+    without a whole period).  ``calendar_date`` is the date that year, quarter
+    and month come from: the emitted date, or with ``stepped_calendar`` the
+    stepped date of the final period before it moves to the end date.
     """
     full = periods >= 1
     last = F.when(full, periods).otherwise(F.lit(1))
@@ -61,8 +64,10 @@ def schedule_rows(dates: Column, end: Column, nominal: Column, periods: Column,
         day = F.when(final, end).otherwise(F.try_element_at(dates, i + 1))
         balance = F.when(final, F.lit(0)).when(full, nominal - i * amount).otherwise(nominal)
         paid = F.when(final, nominal - (periods - 1) * amount).when(full, amount).otherwise(F.lit(0))
+        calendar = F.try_element_at(dates, i + 1) if stepped_calendar else day
         return F.struct(i.alias("period"), day.alias("payment_date"),
-                        balance.cast(MONEY).alias("nominal_eur_val"), paid.cast(MONEY).alias("amount_eur_val"))
+                        balance.cast(MONEY).alias("nominal_eur_val"), paid.cast(MONEY).alias("amount_eur_val"),
+                        calendar.alias("calendar_date"))
 
     rows = F.transform(F.sequence(F.lit(0), last), row)
     return F.filter(rows, lambda r: r["payment_date"] <= end)
@@ -70,11 +75,13 @@ def schedule_rows(dates: Column, end: Column, nominal: Column, periods: Column,
 
 def repayment_schedule(positions: DataFrame, keep: list[str], start: str = "last_payment_date",
                        end: str = "first_payment_date", months: str = "interval_type",
-                       nominal: str = "nominal_eur_val", kind: str = "amortization_type_tr") -> tuple[DataFrame, DataFrame]:
+                       nominal: str = "nominal_eur_val", kind: str = "amortization_type_tr",
+                       stepped_calendar: bool = False) -> tuple[DataFrame, DataFrame]:
     """(schedule rows, rejected positions) for every position.
 
     Schedule columns: ``keep``, period, payment_date, nominal_eur_val,
-    amount_eur_val, year, quarter, month (of the emitted date).
+    amount_eur_val, year, quarter, month (of the emitted date, or with
+    ``stepped_calendar`` of the final period's stepped date).
     """
     s, e, k, p, kd = F.col(start), F.col(end), F.col(months), F.col(nominal), F.col(kind)
     base = positions.where(schedulable(s, e)).select(
@@ -87,10 +94,10 @@ def repayment_schedule(positions: DataFrame, keep: list[str], start: str = "last
     good = staged.where(F.col("_reason").isNull())
     good = good.withColumn("_a", instalment(F.col("_p"), F.col("_n"), F.col("_kind")))
     good = with_stepped_dates(good, F.col("_s"), F.col("_k"),
-                              F.when(F.col("_n") >= 1, F.col("_n")).otherwise(F.lit(2)), "_dates")
+                              F.when(F.col("_n") >= 1, F.col("_n") + 1).otherwise(F.lit(2)), "_dates")
     rows = good.select(*keep, F.inline(schedule_rows(F.col("_dates"), F.col("_e"), F.col("_p"),
-                                                     F.col("_n"), F.col("_a"))))
+                                                     F.col("_n"), F.col("_a"), stepped_calendar)))
     rows = rows.select(*keep, F.col("period").cast("int"), "payment_date", "nominal_eur_val", "amount_eur_val",
-                       F.year("payment_date").alias("year"), F.quarter("payment_date").alias("quarter"),
-                       F.month("payment_date").alias("month"))
+                       F.year("calendar_date").alias("year"), F.quarter("calendar_date").alias("quarter"),
+                       F.month("calendar_date").alias("month"))
     return rows, rejects

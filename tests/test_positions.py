@@ -71,6 +71,8 @@ def test_schedules_hand_built(spark):
             assert got.get(i, []) == [(D(d), Decimal(n), Decimal(a)) for d, n, a in expected]
     long_last = out.where("position_id = 3 AND period = 2").first()
     assert long_last.month == 9
+    stepped, _ = sch.repayment_schedule(positions, ["position_id"], stepped_calendar=True)
+    assert stepped.where("position_id = 3 AND period = 2").first().month == 7
 
 
 def test_schedule_sums_to_nominal(spark, sf001):
