@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.validation import Rule, error_column, error_rows, validate_table
+from ..functions.validation import Rule, error_rows, validate_table
 from ..session import new_location
 from ..sources.sinks import read_back, write_error_log, write_table
 from ..sources.tables import read_table

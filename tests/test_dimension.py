@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loadsmith.operators.dimensions import scd_history
 from loadsmith.plans import dimension as d
 from loadsmith.session import new_location
 

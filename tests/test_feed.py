@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadsmith.functions.validation import Rule, validate_table
 from loadsmith.plans import contracts as c

@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from loadsmith.plans import dimension as d
 from loadsmith.plans import feed as f
