@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.keys import assign_surrogate_keys
 from ..operators.lookups import lookup_columns
-from ..operators.ordered import with_neighbours, with_running_sum
+from ..operators.ordered import with_running_sum
 from ..operators.selection import keep_group_max, latest_per_key, top_n_per_group
 from ..session import new_location
 from ..sources.sinks import read_back, write_split, write_table
@@ -284,56 +284,55 @@ SELECT product_type, count(*) AS row_count FROM trades GROUP BY product_type
 def trade_contract_lateral(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Per distinct trade, the ``k`` earliest contracts on its ISIN expiring after the trade.
 
-    A per-row subquery becomes an as-of position lookup instead of pairing each
-    trade with every contract of its ISIN:
+    The per-row subquery becomes a position search instead of pairing each
+    trade with every contract of its ISIN.  With contracts ranked 1, 2, ... per
+    ISIN by (expiry, id), a trade at time t on day d wants ranks c+1 .. c+k,
+    where c counts the ISIN's contracts expiring at or before t:
 
-    1. contracts are ranked per ISIN by (expiry, id); each rank opens an
-       interval [expiry, next expiry) on the time line;
-    2. each interval is cut into the days it covers inside the trades' time
-       span, so a trade meets only the interval holding its time through an
-       equi-join on (ISIN, day), which also splits a hot ISIN across days;
-    3. the trade's count c of contracts expiring at or before its time gives the
-       answer ranks c+1 .. c+k, fetched with one more equi-join.
+    * contracts expiring before day d are a running count over the ISIN's
+      distinct trade and expiry days (a window over days, not rows);
+    * contracts expiring on day d itself are counted by a running count over
+      that day's trades and expiries, partitioned by (ISIN, day), and only for
+      days on which something expires.
+
+    Every window is partitioned by ISIN and day or runs over distinct days, so
+    an ISIN with a large share of the trades is still spread over many tasks.
     """
     trades = (read_table(spark, root, "trades")
               .where(F.col("trade_time").isNotNull() & F.col("isin").isNotNull())
               .select("sor_trans_id", F.upper("isin").alias("isin_key"), "trade_time")
-              .dropDuplicates(["sor_trans_id"]))
+              .dropDuplicates(["sor_trans_id"])
+              .withColumn("day", F.to_date("trade_time")))
     contracts = (read_table(spark, root, "contracts")
                  .where(F.col("isin").isNotNull() & F.col("con_expiry").isNotNull())
-                 .select(F.col("id").alias("contract_id"), F.upper("isin").alias("isin_key"),
-                         "con_expiry"))
-    # Rank contracts per ISIN by (expiry, id) with day-bucketed windows, so an
-    # ISIN with very many contracts is spread over its expiry days.
-    by_day = F.to_date("con_expiry")
-    ranked = with_running_sum(contracts.withColumn("_one", F.lit(1)), ["isin_key"], ["con_expiry", "contract_id"],
-                              "_one", "crank", bucket=by_day).drop("_one")
-    ranked = with_neighbours(ranked, ["isin_key"], ["con_expiry", "contract_id"], [], bucket=by_day)
-    ranked = ranked.withColumn("t1", F.col("_next._o0")).drop("_prev", "_next")
-    # The trades' first and last day: one scalar pair bounds the day grid.
-    lo, hi = trades.agg(F.min(F.to_date("trade_time")), F.max(F.to_date("trade_time"))).first()
-    if lo is None:
-        return spark.createDataFrame([], TRADE_CONTRACT_SCHEMA)
-    # Interval c holds the times at which exactly c contracts of the ISIN have expired.
-    starts = ranked.select("isin_key", F.col("crank").alias("c"), F.col("con_expiry").alias("t0"), "t1")
-    before_first = ranked.where(F.col("crank") == 1).select(
-        "isin_key", F.lit(0).alias("c"), F.lit(None).cast("timestamp_ntz").alias("t0"),
-        F.col("con_expiry").alias("t1"))
-    first_day = F.greatest(F.coalesce(F.to_date("t0"), F.lit(lo)), F.lit(lo))
-    last_day = F.least(F.coalesce(F.to_date("t1"), F.lit(hi)), F.lit(hi))
-    days = (starts.unionByName(before_first).where(first_day <= last_day)
-            .select("isin_key", "c", "t0", "t1",
-                    F.explode(F.sequence(first_day, last_day)).alias("day")))
-    located = (trades.withColumn("day", F.to_date("trade_time"))
-               .join(days, ["isin_key", "day"], "inner")
-               .where((F.col("t0").isNull() | (F.col("t0") <= F.col("trade_time")))
-                      & (F.col("t1").isNull() | (F.col("trade_time") < F.col("t1"))))
-               .select("sor_trans_id", "isin_key", "c"))
+                 .select(F.col("id").alias("contract_id"), F.upper("isin").alias("isin_key"), "con_expiry")
+                 .withColumn("day", F.to_date("con_expiry")))
+    order = ["con_expiry", "contract_id"]
+    ranked = with_running_sum(contracts.withColumn("_one", F.lit(1)), ["isin_key"], order, "_one", "crank",
+                              bucket=F.col("day")).drop("_one")
+    expiring = contracts.groupBy("isin_key", "day").agg(F.count(F.lit(1)).alias("_n"))
+    trade_days = trades.select("isin_key", "day").distinct().withColumn("_n", F.lit(0).cast("long"))
+    days = expiring.unionByName(trade_days).groupBy("isin_key", "day").agg(F.sum("_n").alias("_n"))
+    by_day = Window.partitionBy("isin_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("isin_key", "day", F.coalesce(F.sum("_n").over(by_day), F.lit(0)).alias("before_day"),
+                       (F.col("_n") > 0).alias("has_expiry"))
+    located = trades.join(days, ["isin_key", "day"], "inner")
+    # Trades on a day with expiries: count that day's contracts expiring at or before the trade.
+    busy = located.where("has_expiry").select("isin_key", "day", F.col("trade_time").alias("t"),
+                                              F.lit(1).alias("kind"), "sor_trans_id")
+    expiries = contracts.select("isin_key", "day", F.col("con_expiry").alias("t"), F.lit(0).alias("kind"),
+                                F.lit(None).cast("long").alias("sor_trans_id"))
+    within_day = Window.partitionBy("isin_key", "day").orderBy("t", "kind").rowsBetween(
+        Window.unboundedPreceding, 0)
+    counted = (busy.unionByName(expiries)
+               .withColumn("within", F.sum(1 - F.col("kind")).over(within_day))
+               .where(F.col("kind") == 1).select("sor_trans_id", "within"))
+    located = located.join(counted, "sor_trans_id", "left").select(
+        "sor_trans_id", "isin_key", (F.col("before_day") + F.coalesce("within", F.lit(0))).alias("c"))
     wanted = located.select("sor_trans_id", "isin_key", "c",
                             F.explode(F.sequence(F.col("c") + 1, F.col("c") + k)).alias("crank"))
-    return (wanted.join(ranked.drop("t1"), ["isin_key", "crank"], "inner")
-            .select("sor_trans_id", "contract_id", "con_expiry",
-                    (F.col("crank") - F.col("c")).cast("int").alias("rank")))
+    return (wanted.join(ranked.select("isin_key", "crank", "contract_id", "con_expiry"), ["isin_key", "crank"])
+            .select("sor_trans_id", "contract_id", "con_expiry", (F.col("crank") - F.col("c")).cast("int").alias("rank")))
 
 
 TRADE_CONTRACT_SCHEMA = T.StructType([

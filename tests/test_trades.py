@@ -97,3 +97,28 @@ def test_fact_keys_follow_codes(spark, sf001):
     assert pairs.count() == pairs.select("account_sk").distinct().count() \
         == pairs.select("counterparty_code").distinct().count()
     assert fact.count() == fact.select("sor_trans_id").distinct().count()
+
+
+def test_next_contracts_edge_cases(spark, tmp_path):
+    at = dt.datetime
+    trades = [  # made-up trades: before all expiries, on an expiry instant, same-day, after all
+        (1, at(2024, 1, 1, 9)), (2, at(2024, 3, 1, 12)), (3, at(2024, 3, 1, 12, 30)), (4, at(2024, 3, 1, 23)),
+        (5, at(2025, 1, 1)), (5, at(2025, 1, 1))]
+    contracts = [(10, "aa", at(2024, 3, 1, 12)), (11, "AA", at(2024, 3, 1, 12)), (12, "aa", at(2024, 3, 1, 18)),
+                 (13, "aa", at(2024, 6, 1)), (14, "bb", at(2024, 6, 1)), (15, "aa", at(2024, 6, 1))]
+    spark.createDataFrame(
+        [(i, "C", 1, 1, None, ts, None, None, 1, "Aa", None, None, None, 1) for i, ts in trades],
+        "sor_trans_id long, sor_trans_code string, dealid long, kg1_t_trades_id long, product_type string, "
+        "trade_time timestamp_ntz, trade_price decimal(17,2), trans_netamount decimal(17,2), trade_qty int, "
+        "isin string, trade_structured string, tv_tstamp timestamp_ntz, counterparty_code string, msg_id long") \
+        .write.parquet(str(tmp_path / "trades.parquet"))
+    spark.createDataFrame([(i, s, None, e, "FUTR") for i, s, e in contracts],
+                          "id long, isin string, position_maturity date, con_expiry timestamp_ntz, sec_type string") \
+        .write.parquet(str(tmp_path / "contracts.parquet"))
+    got = sorted(map(tuple, t.trade_contract_lateral(spark, str(tmp_path), k=2).collect()))
+    assert got == [(1, 10, at(2024, 3, 1, 12), 1), (1, 11, at(2024, 3, 1, 12), 2),
+                   (2, 12, at(2024, 3, 1, 18), 1), (2, 13, at(2024, 6, 1), 2),
+                   (3, 12, at(2024, 3, 1, 18), 1), (3, 13, at(2024, 6, 1), 2),
+                   (4, 13, at(2024, 6, 1), 1), (4, 15, at(2024, 6, 1), 2)]
+    assert got == sorted(map(tuple, duck(str(tmp_path)).execute(
+        t.TRADE_CONTRACT_LATERAL_SQL.replace("rk <= 3", "rk <= 2")).fetchall()))
