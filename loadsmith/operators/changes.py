@@ -107,6 +107,18 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str, seq: str, val
     return joined.select(F.inline(F.array_compact(F.array(*outputs)))).select(*target.columns)
 
 
+def update_as_insert(target: DataFrame, changes: DataFrame, key: str, seq: str, values: Sequence[str],
+                     op: str = "op") -> DataFrame:
+    """``apply_changes`` in the mode where updates append rows like inserts."""
+    return apply_changes(target, changes, key, seq, values, "update_as_insert", op)
+
+
+def update_else_insert(target: DataFrame, changes: DataFrame, key: str, seq: str, values: Sequence[str],
+                       op: str = "op") -> DataFrame:
+    """``apply_changes`` as an upsert: set the values of an existing key, add a missing one."""
+    return apply_changes(target, changes, key, seq, values, "update_else_insert", op)
+
+
 def commit_groups(df: DataFrame, batch: str, seq: str, marker: str = "marker",
                   width: int = DEFAULT_WIDTH) -> DataFrame:
     """Rows of committed transaction groups, cut at commit and rollback markers.

@@ -89,6 +89,34 @@ def account_lookup(preferred: DataFrame, accounts: DataFrame, key: str = "matchc
     return preferred.join(known, value, "inner").select(key, value)
 
 
+def lookup_chain(df: DataFrame, on: str, hops: Sequence[tuple[DataFrame, str, str]], name: str) -> DataFrame:
+    """Follow ``on`` through each hop ``(table, key, value)`` in turn; NULL once a hop misses.
+
+    The hops are joined to each other first (they are lookups, one row per key),
+    then the incoming rows meet the chained table in a single left join.
+    """
+    first, key, value = hops[0]
+    chain = first.select(F.col(key).alias("_start"), F.col(value).alias("_v"))
+    for table, hop_key, hop_value in hops[1:]:
+        step = table.select(F.col(hop_key).alias("_v"), F.col(hop_value).alias("_next"))
+        chain = chain.join(step, "_v", "inner").select("_start", F.col("_next").alias("_v"))
+    return (df.join(chain, F.col(on) == F.col("_start"), "left")
+            .withColumnRenamed("_v", name).drop("_start"))
+
+
+def enrich_with_latest(incoming: DataFrame, history: DataFrame, left_on: str, keys: Sequence[str],
+                       order_by: Sequence[str], columns: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Attach to every incoming row the latest stored row (by ``order_by``) of its key."""
+    from .selection import latest_per_key
+    latest = latest_per_key(history, keys, order_by, columns, where)
+    return lookup_columns(incoming, latest, left_on, keys[0], [*order_by, *columns])
+
+
+def query_per_row(spark, sql: str, params: dict | None = None) -> DataFrame:
+    """Run SQL text that binds a subquery to each input row (``LEFT JOIN LATERAL``) over registered views."""
+    return spark.sql(sql, args=params or {})
+
+
 def resolve_key(df: DataFrame, row_key: str, code: str, code_type: str,
                 lookup: DataFrame, accounts: DataFrame, direct_type: str = "NDG",
                 verify_direct: bool = True, account_key: str = "ucndg",

@@ -73,6 +73,20 @@ def schedule_rows(dates: Column, end: Column, nominal: Column, periods: Column,
     return F.filter(rows, lambda r: r["payment_date"] <= end)
 
 
+def payment_dates(df: DataFrame, start: str, end: str, months: str) -> DataFrame:
+    """One row per payment (period, payment_date): S stepped by the interval, the last moved to E.
+
+    Positions without a whole period give no rows.
+    """
+    s, e, k = F.col(start), F.col(end), F.col(months)
+    n = period_count(s, e, k)
+    staged = with_stepped_dates(df.where(schedulable(s, e)).withColumn("_n", n).where(F.col("_n") >= 1),
+                                s, k, F.col("_n"), "_dates")
+    series = F.concat(F.col("_dates"), F.array(e))
+    return staged.select("*", F.posexplode(series).alias("period", "payment_date")) \
+        .withColumn("period", F.col("period").cast("int")).drop("_dates", "_n")
+
+
 def repayment_schedule(positions: DataFrame, keep: list[str], start: str = "last_payment_date",
                        end: str = "first_payment_date", months: str = "interval_type",
                        nominal: str = "nominal_eur_val", kind: str = "amortization_type_tr",

@@ -90,3 +90,31 @@ def rank_rows(df: DataFrame, order: Sequence[Column], n: int,
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows after projecting to ``columns``."""
     return df.select(*columns).distinct()
+
+
+def version_heads(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Highest id per group of ``keys`` (for example message, business key and hash)."""
+    return df.groupBy(*keys).agg(F.max(id_col).alias(id_col)).select(id_col, *keys)
+
+
+def latest_pending(history: DataFrame, staging: DataFrame, keys: Sequence[str], version: str,
+                   pending: Column, columns: Sequence[str]) -> DataFrame:
+    """Newest version rows of every key staged with a ``pending`` row; ties kept, copies once."""
+    staged = staging.where(pending).select(*keys).distinct()
+    rows = history.join(staged, list(keys), "left_semi")
+    return keep_group_max(rows, keys, version).select(*columns).distinct()
+
+
+def active_contracts(df: DataFrame, as_of, sec_type: str, key: str = "isin", id_col: str = "id",
+                     expiry: str = "con_expiry", columns: Sequence[str] = ("position_maturity",)) -> DataFrame:
+    """Per key, the unexpired row of ``sec_type`` holding both the highest id and the latest expiry.
+
+    Both maxima and the highest-id row come from one map-side combined
+    aggregation; a key whose highest id is not on its latest expiry gives no row.
+    """
+    live = df.where((F.col("sec_type") == sec_type) & (F.to_date(expiry) > F.lit(as_of))
+                    & F.col(key).isNotNull())
+    per_key = live.groupBy(key).agg(F.max(F.struct(id_col, expiry, *columns)).alias("_top"),
+                                    F.max(expiry).alias("_max_expiry"))
+    return (per_key.where(F.col(f"_top.{expiry}") == F.col("_max_expiry"))
+            .select(F.col(f"_top.{id_col}").alias(id_col), key, *[F.col(f"_top.{c}").alias(c) for c in columns]))

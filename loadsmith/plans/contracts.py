@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.selection import group_max
+from ..operators.selection import active_contracts, group_max
 from ..sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
@@ -27,13 +27,8 @@ def active_futures_per_isin(spark: SparkSession, root: str, as_of: dt.date = DEF
     Both maxima and the highest-id row come out of one map-side combined
     aggregation; an ISIN whose highest id is not on its latest expiry gives no row.
     """
-    live = unexpired(read_table(spark, root, "contracts"), as_of, sec_type)
-    per_isin = live.groupBy("isin").agg(
-        F.max(F.struct("id", "con_expiry", "position_maturity")).alias("top"),
-        F.max("con_expiry").alias("max_expiry"))
-    return (per_isin.where(F.col("top.con_expiry") == F.col("max_expiry"))
-            .select(F.col("top.id").alias("id"), F.upper("isin").alias("isin"),
-                    F.col("top.position_maturity").alias("position_maturity")))
+    found = active_contracts(read_table(spark, root, "contracts"), as_of, sec_type)
+    return found.select("id", F.upper("isin").alias("isin"), "position_maturity")
 
 
 ACTIVE_FUTURES_PER_ISIN_SQL = """

@@ -11,6 +11,7 @@ from ..functions.dates import ntz_lit
 from ..functions.hashing import row_hash
 from ..operators.dimensions import (latest_versions, route_rows, scd_apply, scd_classify,
                                     scd_history, scd_terminate, snapshot_keys, align_snapshots)
+from ..operators.selection import version_heads
 from ..session import new_location
 from ..sources.sinks import read_back, write_table
 from ..sources.tables import SCHEMAS, TRACKED_ATTRIBUTES, read_table
@@ -259,8 +260,7 @@ WHERE valid_from <= TIMESTAMP '2023-06-30 00:00:00'
 def dimension_version_heads(spark: SparkSession, root: str) -> DataFrame:
     """Highest version id per (message, key, hash), sorted by key."""
     dim = read_table(spark, root, "dim_counterparty")
-    return (dim.groupBy("msg_id", KEY, "md5_hash").agg(F.max("taba_ldd_id").alias("taba_ldd_id"))
-            .select("taba_ldd_id", "msg_id", KEY, "md5_hash").orderBy(KEY))
+    return version_heads(dim, ["msg_id", KEY, "md5_hash"], "taba_ldd_id").orderBy(KEY)
 
 
 DIMENSION_VERSION_HEADS_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import whole_months, with_stepped_dates
+from ..functions.dates import whole_months
 from ..operators import schedules as sch
 from ..operators.changes import (apply_changes, commit_groups, split_rejects, tag_operations,
                                  track_changes)
@@ -69,11 +69,9 @@ FROM ({_SQL_PERIODS})
 
 def payment_date_series(spark: SparkSession, root: str) -> DataFrame:
     """Payment dates (periods 0..n, the last moved to the end date) with calendar parts."""
-    p = _periods(read_table(spark, root, "positions")).where(F.col("periods") >= 1)
-    p = with_stepped_dates(p, F.col("last_payment_date"), F.col("interval_type"), F.col("periods"), "_dates")
-    series = F.concat(F.col("_dates"), F.array(F.col("first_payment_date")))
-    out = p.select("position_id", F.posexplode(series).alias("period", "payment_date"))
-    return out.select("position_id", F.col("period").cast("int"), "payment_date",
+    positions = read_table(spark, root, "positions").where(F.col("interval_type") > 0)
+    out = sch.payment_dates(positions, "last_payment_date", "first_payment_date", "interval_type")
+    return out.select("position_id", "period", "payment_date",
                       F.year("payment_date").alias("year"), F.quarter("payment_date").alias("quarter"),
                       F.month("payment_date").alias("month"))
 

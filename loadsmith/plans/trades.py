@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..operators.keys import assign_surrogate_keys
 from ..operators.lookups import lookup_columns
 from ..operators.ordered import with_running_sum
-from ..operators.selection import keep_group_max, latest_per_key, top_n_per_group
+from ..operators.selection import keep_group_max, latest_pending, latest_per_key, top_n_per_group
 from ..session import new_location
 from ..sources.sinks import read_back, write_split, write_table
 from ..sources.tables import SCHEMAS, read_table
@@ -134,11 +134,10 @@ def latest_pending_deal_versions(spark: SparkSession, root: str) -> DataFrame:
     trades = read_table(spark, root, "trades").select(
         "sor_trans_id", "dealid", "product_type", "kg1_t_trades_id", "isin",
         "trade_structured", "tv_tstamp")
-    pending = pending_pairs(read_table(spark, root, "deal_status"))
-    rows = trades.join(pending, ["dealid", "product_type"], "left_semi")
-    top = keep_group_max(rows, ["dealid", "product_type"], "kg1_t_trades_id")
-    return top.select("sor_trans_id", "dealid", "product_type", "isin", "trade_structured",
-                      "tv_tstamp").distinct()
+    staging = read_table(spark, root, "deal_status")
+    return latest_pending(trades, staging, ["dealid", "product_type"], "kg1_t_trades_id",
+                          F.col("status_flag") == "N",
+                          ["sor_trans_id", "dealid", "product_type", "isin", "trade_structured", "tv_tstamp"])
 
 
 LATEST_PENDING_DEAL_VERSIONS_SQL = """

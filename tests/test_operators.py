@@ -49,3 +49,21 @@ def test_pending_rows_once(spark):
     staging = spark.createDataFrame([(10, "N"), (10, "N"), (20, "Y")], "dealid long, status_flag string")
     out = pr.pending_rows(history, staging, ["dealid"], F.col("status_flag") == "N")
     assert sorted(r.id for r in out.collect()) == [100, 101, 102]
+
+
+def test_lookup_chain_misses_are_null(spark):
+    from loadsmith.operators.lookups import lookup_chain
+    rows = spark.createDataFrame([(1, "c1"), (2, "c2"), (3, None)], "id long, code string")
+    xref = spark.createDataFrame([("c1", "a1"), ("c2", "a9")], "code string, account string")
+    accounts = spark.createDataFrame([("a1", "A1")], "account string, ucndg string")
+    out = lookup_chain(rows, "code", [(xref, "code", "account"), (accounts, "account", "ucndg")], "ucndg")
+    assert {r.id: r.ucndg for r in out.collect()} == {1: "A1", 2: None, 3: None}
+
+
+def test_change_mode_shortcuts(spark):
+    from loadsmith.operators.changes import update_as_insert, update_else_insert
+    target = spark.createDataFrame([(1, "a")], "key long, value string")
+    changes = spark.createDataFrame([(1, "A", 1, 1), (2, "b", 1, 2)], "key long, value string, op int, seq long")
+    assert sorted(map(tuple, update_else_insert(target, changes, "key", "seq", ["value"]).collect())) == [(1, "A"), (2, "b")]
+    assert sorted(map(tuple, update_as_insert(target, changes, "key", "seq", ["value"]).collect())) == [
+        (1, "A"), (1, "a"), (2, "b")]
