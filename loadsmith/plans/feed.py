@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,9 +65,15 @@ def validate_trade_feed(spark: SparkSession, root: str, out: str | None = None)
     raw values, flag and message.  Returns the clean table as written.
     """
     out = out or new_location(spark, "feed")
-    checked = validated_feed(read_table(spark, root, "trade_feed"), keep_raw=True)
-    clean_path = write_table(clean_columns(checked), f"{out}/clean")
-    write_error_log(error_rows(checked, FEED_RULES, ["row_id"]), f"{out}/errors")
+    # Both outputs read the same validated rows: keep them (memory, then disk)
+    # for the second write instead of scanning and validating the feed twice.
+    checked = validated_feed(read_table(spark, root, "trade_feed"), keep_raw=True).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean_path = write_table(clean_columns(checked), f"{out}/clean")
+        write_error_log(error_rows(checked, FEED_RULES, ["row_id"]), f"{out}/errors")
+    finally:
+        checked.unpersist()
     return read_back(spark, clean_path, CLEAN_SCHEMA)
 
 

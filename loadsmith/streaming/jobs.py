@@ -3,6 +3,7 @@ folder, so running it again after a stop resumes without loss or repeats."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +33,13 @@ def feed_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
     log = CommitLog(spark, f"{out}/commits")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        checked = validated_feed(batch, keep_raw=True)
+        checked = validated_feed(batch, keep_raw=True).persist(StorageLevel.MEMORY_AND_DISK)
         attempt = new_attempt()
-        write_table(clean_columns(checked), f"{out}/clean/epoch={epoch}/attempt={attempt}")
-        write_table(error_rows(checked, FEED_RULES, ["row_id"]), f"{out}/errors/epoch={epoch}/attempt={attempt}")
+        try:
+            write_table(clean_columns(checked), f"{out}/clean/epoch={epoch}/attempt={attempt}")
+            write_table(error_rows(checked, FEED_RULES, ["row_id"]), f"{out}/errors/epoch={epoch}/attempt={attempt}")
+        finally:
+            checked.unpersist()
         log.record(epoch, attempt)
 
     stream = stream_table(spark, source or root, "trade_feed")
