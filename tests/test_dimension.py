@@ -124,3 +124,54 @@ def test_active_counts_match_versions(spark, sf001):
             react += sum(1 for a, b in zip(vs, vs[1:]) if b.valid_from == ts and a.valid_to < ts)
         r = got[lid]
         assert (r.active, r.opened, r.closed, r.reactivated) == (active, opened, closed, react)
+
+
+def _md5(values):
+    import hashlib
+    text = "".join("N" if v is None else f"{len(v)}:{v}" for v in values)
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def _replay_by_hand(root):
+    """Apply every load to the stored dimension row by row, as the load rules state."""
+    con = duck(root)
+    cols = ["taba_ldd_id", "msg_id", "bus_key", "md5_hash", "status", "segment", "country_code", "rating",
+            "active_flag", "valid_from", "valid_to"]
+    dim = [dict(zip(cols, r)) for r in con.execute(f"SELECT {', '.join(cols)} FROM dim_counterparty").fetchall()]
+    loads = con.execute("SELECT load_id, load_ts FROM load_calendar ORDER BY load_ts").fetchall()
+    snap = con.execute("SELECT DISTINCT load_id, msg_id, bus_key, status, segment, country_code, rating "
+                       "FROM cpty_snapshot WHERE bus_key IS NOT NULL").fetchall()
+    for load_id, ts in loads:
+        rows = {}
+        for r in snap:
+            if r[0] == load_id:
+                rows.setdefault(r[2], []).append(r)
+        latest = {}
+        for v in dim:
+            if v["bus_key"] not in latest or v["taba_ldd_id"] > latest[v["bus_key"]]["taba_ldd_id"]:
+                latest[v["bus_key"]] = v
+        top = max([v["taba_ldd_id"] for v in dim], default=0)
+        opened = []
+        for key, found in rows.items():
+            if len(found) > 1:
+                continue
+            _, msg, _, *attrs = found[0]
+            h, last = _md5(attrs), latest.get(key)
+            if last is not None and last["active_flag"] == "Y" and last["md5_hash"] == h:
+                continue
+            if last is not None and last["active_flag"] == "Y":
+                last["active_flag"], last["valid_to"] = "N", ts
+            opened.append((key, msg, h, attrs))
+        for key, last in latest.items():
+            if key not in rows and last["active_flag"] == "Y":
+                last["active_flag"], last["valid_to"] = "N", ts
+        for i, (key, msg, h, attrs) in enumerate(sorted(opened, key=lambda o: o[0].encode("utf-8"))):
+            dim.append(dict(zip(cols, [top + i + 1, msg, key, h, *attrs, "Y", ts, None])))
+    return sorted((tuple(v[c] for c in cols) for v in dim), key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_replay_matches_loads_applied_by_hand(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = sorted(map(tuple, d.counterparty_dimension_replay(spark, root).collect()), key=repr)
+    assert got == _replay_by_hand(root)
