@@ -99,7 +99,9 @@ def scd_apply(snapshot: DataFrame, dimension: DataFrame, key: str, tracked: Sequ
     Closed versions get flag 'N' and ``valid_to = load_ts``; new versions get
     ids above ``next_id_after`` in key order, flag 'Y' and ``valid_from = load_ts``.
     """
-    classified = scd_classify(snapshot, dimension, key, tracked)
+    # Closes and new versions both derive from the per-key classification:
+    # checkpoint it (one small row per key) so the dimension is aggregated once.
+    classified = scd_classify(snapshot, dimension, key, tracked).checkpoint(eager=True)
     closes = (classified.where(F.col("action").isin("update", "terminate"))
               .select(F.col("dimension_id").alias("taba_ldd_id"), F.lit(True).alias("_close")))
     close = F.coalesce(F.col("_close"), F.lit(False))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,16 +26,21 @@ NEW_TRADE_SCHEMA = T.StructType([
     T.StructField("last_sor_trans_id", T.LongType())])
 
 
-def daily_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def daily_outputs(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """The outputs of one business day from the feed and the stored trades.
 
     * ``clean_feed``: every feed row with typed values, message and flag;
     * ``feed_errors``: failing rows with raw values;
     * ``new_trades``: clean rows that are not re-sends, with the resolved
       account as counterparty and the last stored trade of their code group.
+
+    Also returns the persisted validated rows they share, for the caller to
+    unpersist once the outputs are written.
     """
     feed = read_table(spark, root, "trade_feed")
     checked = validated_feed(mark_resent(feed), keep=["row_id", "source_file", "original_row_id"], keep_raw=True)
+    # All three outputs read the validated rows; keep them rather than validate three times.
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     resolved = resolved_feed(spark, root, feed).select("row_id", "resolved_ndg")
     last = qualifying_last_trades(read_table(spark, root, "trades")).select(
         F.col("sor_trans_code").alias("trans_code"), F.col("sor_trans_id").alias("last_sor_trans_id"))
@@ -46,7 +52,7 @@ def daily_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
                           F.col("resolved_ndg").alias("counterparty_code"), "source_file", "last_sor_trans_id"))
     return {"clean_feed": clean_columns(checked),
             "feed_errors": error_rows(checked, FEED_RULES, ["row_id"]),
-            "new_trades": new_trades}
+            "new_trades": new_trades}, checked
 
 
 def _checks(feed_rows: int):
@@ -70,7 +76,11 @@ def daily_trade_load(spark: SparkSession, root: str, out: str | None = None,
     out = out or new_location(spark, "daily")
     load_id = load_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     feed_rows = read_table(spark, root, "trade_feed").count()
-    publish_load(spark, out, load_id, daily_outputs(spark, root), _checks(feed_rows))
+    outputs, shared = daily_outputs(spark, root)
+    try:
+        publish_load(spark, out, load_id, outputs, _checks(feed_rows))
+    finally:
+        shared.unpersist()
     return read_published(spark, out, "new_trades", NEW_TRADE_SCHEMA)
 
 
@@ -88,7 +98,11 @@ def publish_load_atomically(spark: SparkSession, root: str, out: str | None = No
     """
     out = out or new_location(spark, "published")
     feed_rows = read_table(spark, root, "trade_feed").count()
-    publish_load(spark, out, load_id, daily_outputs(spark, root), _checks(feed_rows))
+    outputs, shared = daily_outputs(spark, root)
+    try:
+        publish_load(spark, out, load_id, outputs, _checks(feed_rows))
+    finally:
+        shared.unpersist()
     schemas = {"clean_feed": CLEAN_SCHEMA, "new_trades": NEW_TRADE_SCHEMA,
                "feed_errors": T.StructType([T.StructField("row_id", T.LongType())])}
     counts = [read_published(spark, out, name, schema).agg(F.count(F.lit(1)).alias("rows"))
