@@ -54,10 +54,27 @@ def strip_commas(c: Column | str) -> Column:
 
 
 def _magnitude_too_large(c: Column, digits: int) -> Column:
-    # decimal(38, 38 - digits) holds exactly the values below 10^digits; the
-    # double test keeps zero with a huge exponent (0e50) from counting as large.
-    fits = c.try_cast(T.DecimalType(38, 38 - digits)).isNotNull()
-    return ~fits & (F.coalesce(c.try_cast(T.DoubleType()), F.lit(1.0)) != F.lit(0.0))
+    """For well-formed number text: is |x| >= 10^digits?  Exact for any length or exponent.
+
+    The decimal order of magnitude of a non-zero number is read off the text:
+    integer digits (after leading zeros) minus one, or minus the position of
+    the first non-zero fraction digit, plus the exponent.
+    """
+    body = F.trim(c)
+    whole = F.regexp_extract(body, r"^[+-]?(\d*)", 1)
+    fraction = F.regexp_extract(body, r"^[+-]?\d*\.(\d*)", 1)
+    exponent_text = F.regexp_extract(body, r"[eE]([+-]?\d+)$", 1)
+    significant = F.regexp_replace(whole, r"^0+", "")
+    fraction_zeros = F.length(F.regexp_extract(fraction, r"^(0*)", 1))
+    fraction_nonzero = F.regexp_replace(fraction, r"0", "") != F.lit("")
+    zero = (significant == F.lit("")) & ~fraction_nonzero
+    order_in_text = F.when(significant != F.lit(""), F.length(significant) - 1).otherwise(-(fraction_zeros + 1))
+    exponent = F.when(exponent_text == F.lit(""), F.lit(0).cast("decimal(38,0)")).otherwise(
+        exponent_text.try_cast("decimal(38,0)"))
+    # An exponent beyond 38 digits is decided by its sign alone.
+    huge = (exponent_text != F.lit("")) & exponent.isNull()
+    return ~zero & F.when(huge, ~exponent_text.startswith("-")).otherwise(
+        (order_in_text.cast("decimal(38,0)") + exponent) >= F.lit(digits))
 
 
 def check_number(c: Column | str, digits: int, name: str, strip_first: bool = False) -> Column:

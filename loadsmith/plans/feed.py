@@ -90,8 +90,16 @@ _SQL_NUM = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$"
 
 
 def _sql_number_error(r: Rule) -> str:
-    big = (f"(TRY_CAST(trim({r.field}, ' ') AS DECIMAL(38, {38 - r.length})) IS NULL "
-           f"AND coalesce(TRY_CAST(trim({r.field}, ' ') AS DOUBLE), 1) <> 0)")
+    b = f"trim({r.field}, ' ')"
+    sig = f"regexp_replace(regexp_extract({b}, '^[+-]?([0-9]*)', 1), '^0+', '')"
+    frac = f"regexp_extract({b}, '^[+-]?[0-9]*\\.([0-9]*)', 1)"
+    exp_text = f"regexp_extract({b}, '[eE]([+-]?[0-9]+)$', 1)"
+    order = (f"CASE WHEN {sig} <> '' THEN length({sig}) - 1 "
+             f"ELSE -(length(regexp_extract({frac}, '^(0*)', 1)) + 1) END")
+    exponent = f"CASE WHEN {exp_text} = '' THEN 0 ELSE TRY_CAST({exp_text} AS HUGEINT) END"
+    nonzero = f"({sig} <> '' OR replace({frac}, '0', '') <> '')"
+    big = (f"({nonzero} AND CASE WHEN {exp_text} <> '' AND TRY_CAST({exp_text} AS HUGEINT) IS NULL "
+           f"THEN NOT starts_with({exp_text}, '-') ELSE {order} + {exponent} >= {r.length} END)")
     return (f"CASE WHEN {_sql_blank(r.field)} THEN NULL "
             f"WHEN NOT regexp_full_match({r.field}, '{_SQL_NUM[1:-1]}') "
             f"THEN '2 NUMERIC FORMAT ERROR {r.field}: ' || {r.field} "

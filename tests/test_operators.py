@@ -84,3 +84,13 @@ def test_error_log_as_flat_file(spark, tmp_path):
     write_error_log(rejects, str(tmp_path / "log"), fmt="csv")
     back = spark.read.option("header", "true").schema("row_id long, raw string").csv(str(tmp_path / "log"))
     assert [tuple(r) for r in back.collect()] == [(1, "bad, value")]
+
+
+def test_sql_number_function_agrees_with_column_rule(spark):
+    from loadsmith.functions.validation import check_number
+    register_functions(spark)
+    texts = ["999.999999999999999999999999", "1000", "0.000", "-1e3", "1e2", "5e-999999999999999999999999",
+             "1e999999999999999999999999999999999999999", " 12 ", "1,2", "007.5", ".5e3"]  # made-up values
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(F.expr("test_number(v, 3, 'F')").alias("sql"), check_number(F.col("v"), 3, "F").alias("col")).collect()
+    assert all(r.sql == r.col for r in rows), rows
