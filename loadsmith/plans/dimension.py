@@ -20,7 +20,7 @@ KEY = "bus_key"
 DIMENSION_SCHEMA = SCHEMAS["dim_counterparty"]
 
 
-def _load(spark: SparkSession, root: str, load_id: int | None) -> tuple[int, dt.datetime]:
+def calendar_load(spark: SparkSession, root: str, load_id: int | None) -> tuple[int, dt.datetime]:
     """The chosen load (default the first by id) and its load time."""
     calendar = read_table(spark, root, "load_calendar")
     if load_id is None:
@@ -37,7 +37,7 @@ def _snapshot(spark: SparkSession, root: str, load_id: int) -> DataFrame:
 
 
 def _classified(spark: SparkSession, root: str, load_id: int | None) -> tuple[DataFrame, dt.datetime]:
-    lid, ts = _load(spark, root, load_id)
+    lid, ts = calendar_load(spark, root, load_id)
     dim = read_table(spark, root, "dim_counterparty")
     return scd_classify(_snapshot(spark, root, lid), dim, KEY, TRACKED_ATTRIBUTES), ts
 
@@ -62,7 +62,7 @@ FROM (SELECT DISTINCT * FROM cpty_snapshot WHERE bus_key IS NOT NULL)
 
 def snapshot_dimension_alignment(spark: SparkSession, root: str, load_id: int | None = None) -> DataFrame:
     """One load's keys paired with the latest stored version, keeping keys missing on either side."""
-    lid, _ = _load(spark, root, load_id)
+    lid, _ = calendar_load(spark, root, load_id)
     keys = snapshot_keys(_snapshot(spark, root, lid), KEY, TRACKED_ATTRIBUTES)
     latest = latest_versions(read_table(spark, root, "dim_counterparty"), KEY)
     return align_snapshots(keys, latest, KEY).select(
@@ -162,7 +162,7 @@ def counterparty_dimension_load(spark: SparkSession, root: str, load_id: int | N
                                 out: str | None = None) -> DataFrame:
     """Apply one full snapshot to the stored dimension; write quarantine and the new state."""
     out = out or new_location(spark, "dimension", "load")
-    lid, ts = _load(spark, root, load_id)
+    lid, ts = calendar_load(spark, root, load_id)
     snapshot = _snapshot(spark, root, lid)
     write_table(quarantined_snapshot_rows(snapshot), f"{out}/quarantine")
     dim = read_table(spark, root, "dim_counterparty")
