@@ -102,3 +102,17 @@ def test_hourly_counts_close_after_watermark(spark, sf001, tmp_path):
 def test_counterparty_stream_equals_replay(spark, sf001):
     streamed = s.stream_counterparty_loads(spark, sf001)
     assert _rows(streamed) == _rows(d.counterparty_dimension_replay(spark, sf001))
+
+
+def test_counterparty_stream_load_by_load(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(source)
+    table = pq.read_table(f"{sf001}/cpty_snapshot.parquet")
+    loads = sorted(set(table.column("load_id").to_pylist()))
+    for i, chunk in enumerate([loads[:3], loads[3:7], loads[7:]]):
+        for lid in chunk:
+            part = table.filter(pc.equal(table.column("load_id"), lid))
+            pq.write_table(part, os.path.join(source, f"cpty_snapshot-{lid:03d}.parquet"))
+        streamed = s.stream_counterparty_loads(spark, sf001, out=out, source=source)
+    assert _rows(streamed) == _rows(d.counterparty_dimension_replay(spark, sf001))
