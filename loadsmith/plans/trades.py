@@ -339,6 +339,17 @@ TRADE_CONTRACT_SCHEMA = T.StructType([
     T.StructField("con_expiry", T.TimestampNTZType()), T.StructField("rank", T.IntegerType())])
 
 
+# The same result as a per-row subquery in Spark SQL (over registered views);
+# Spark plans it by pairing each trade with the contracts of its ISIN, so the
+# job above uses day-level counts instead.
+TRADE_CONTRACT_PER_ROW_SPARK_SQL = """
+SELECT t.sor_trans_id, c.contract_id, c.con_expiry, CAST(c.rank AS INT) AS rank
+FROM (SELECT DISTINCT sor_trans_id, isin, trade_time FROM trades WHERE trade_time IS NOT NULL AND isin IS NOT NULL) t,
+LATERAL (SELECT id AS contract_id, con_expiry, row_number() OVER (ORDER BY con_expiry, id) AS rank
+         FROM contracts WHERE upper(contracts.isin) = upper(t.isin) AND con_expiry > t.trade_time
+         ORDER BY con_expiry, id LIMIT :k) c
+"""
+
 TRADE_CONTRACT_LATERAL_SQL = """
 SELECT sor_trans_id, contract_id, con_expiry, CAST(rk AS INTEGER) AS rank
 FROM (SELECT t.sor_trans_id, c.id AS contract_id, c.con_expiry,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,12 @@ def test_next_contracts_edge_cases(spark, tmp_path):
                    (4, 13, at(2024, 6, 1), 1), (4, 15, at(2024, 6, 1), 2)]
     assert got == sorted(map(tuple, duck(str(tmp_path)).execute(
         t.TRADE_CONTRACT_LATERAL_SQL.replace("rk <= 3", "rk <= 2")).fetchall()))
+
+
+def test_per_row_subquery_agrees(spark):
+    from loadsmith.operators.lookups import query_per_row
+    from loadsmith.sources.tables import register_tables
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    register_tables(spark, root, ["trades", "contracts"])
+    per_row = query_per_row(spark, t.TRADE_CONTRACT_PER_ROW_SPARK_SQL, {"k": 3})
+    assert sorted(map(tuple, per_row.collect())) == sorted(map(tuple, t.trade_contract_lateral(spark, root).collect()))
