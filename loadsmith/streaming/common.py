@@ -91,3 +91,69 @@ class VersionedTable:
         attempt = new_attempt()
         write_table(df.select(*self.schema.fieldNames()), f"{self.path}/versions/epoch={epoch}/attempt={attempt}")
         self.log.record(epoch, attempt)
+
+
+BUCKET_COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
+                                     T.StructField("bucket", T.IntegerType())])
+
+
+class BucketedTable:
+    """A keyed table split into hash buckets; a micro-batch rewrites only the buckets it touches.
+
+    Version data lives in ``<path>/versions/epoch=e/attempt=a/bucket=b``; the
+    commit log records which (epoch, attempt) holds each bucket.  The current
+    table is, per bucket, the newest committed copy, or the initial table's
+    rows for buckets never rewritten.  A replayed batch writes a new attempt,
+    and nothing written earlier is removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
+                 initial: Callable[[], DataFrame], buckets: int = 64):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.initial, self.buckets = initial, buckets
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+
+    def _log(self, before: int | None) -> DataFrame:
+        if not path_exists(self.spark, f"{self.path}/commits"):
+            return self.spark.createDataFrame([], BUCKET_COMMIT_SCHEMA)
+        log = self.spark.read.schema(BUCKET_COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+        if before is not None:
+            log = log.where(F.col("epoch") < before)
+        newest = F.max(F.struct("epoch", "attempt")).alias("_v")
+        return log.groupBy("bucket").agg(newest).select("bucket", "_v.epoch", "_v.attempt")
+
+    def current(self, before: int | None = None, buckets: DataFrame | None = None) -> DataFrame:
+        """The table as of the newest commits before ``before``, optionally only some buckets."""
+        log = self._log(before)
+        if buckets is not None:
+            log = log.join(buckets, "bucket", "left_semi")
+        initial = self.bucket_of(self.initial())
+        if buckets is not None:
+            initial = initial.join(buckets, "bucket", "left_semi")
+        # One log row per bucket at most: a bounded table.
+        initial = initial.join(F.broadcast(log.select("bucket")), "bucket", "left_anti")
+        parts = [initial.select(*self.schema.fieldNames())]
+        if path_exists(self.spark, f"{self.path}/versions"):
+            full = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType()),
+                                                            T.StructField("attempt", T.StringType()),
+                                                            T.StructField("bucket", T.IntegerType())])
+            written = (self.spark.read.schema(full).option("basePath", f"{self.path}/versions")
+                       .parquet(f"{self.path}/versions"))
+            parts.append(written.join(F.broadcast(log), ["epoch", "attempt", "bucket"], "left_semi")
+                         .select(*self.schema.fieldNames()))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def commit(self, rows: DataFrame, touched: DataFrame, epoch: int) -> None:
+        """Write the full new content of the ``touched`` buckets, then record them."""
+        attempt = new_attempt()
+        bucketed = self.bucket_of(rows).select(*self.schema.fieldNames(), "bucket")
+        write_table(bucketed.repartition("bucket"), f"{self.path}/versions/epoch={epoch}/attempt={attempt}",
+                    partition_by=["bucket"])
+        log = touched.select(F.lit(epoch).cast("long").alias("epoch"), F.lit(attempt).alias("attempt"),
+                             F.col("bucket").cast("int"))
+        append_rows(log, f"{self.path}/commits")

@@ -17,7 +17,7 @@ from ..plans.trades import LAST_TRADE_PRODUCT_TYPES, LAST_TRADE_QUANTITIES, LAST
 from ..session import new_location
 from ..sources.sinks import append_rows, new_attempt, path_exists, write_table
 from ..sources.tables import read_table
-from .common import CommitLog, VersionedTable, read_committed, run_available, stream_table
+from .common import BucketedTable, CommitLog, VersionedTable, read_committed, run_available, stream_table
 
 
 def feed_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -80,16 +80,18 @@ def stream_last_trade_per_code(spark: SparkSession, root: str, out: str | None =
 
 
 def stream_position_upserts(spark: SparkSession, root: str, out: str | None = None,
-                            source: str | None = None) -> DataFrame:
+                            source: str | None = None, buckets: int = 64) -> DataFrame:
     """Merge the position change stream into the positions table, batch by batch.
 
     Per key the batch's last valid change wins: a delete removes the row;
     otherwise the row takes the change's values and keeps the stored
-    attributes unless the key was deleted earlier.  Rejected changes go to a log.
+    attributes unless the key was deleted earlier.  Rejected changes go to a
+    log.  The table is kept in hash buckets of the key, and a micro-batch
+    rewrites only the buckets its keys fall in.
     """
     out = out or new_location(spark, "streams", "position_upserts")
-    table = VersionedTable(spark, f"{out}/table", POSITIONS_SCHEMA,
-                           lambda: read_table(spark, root, "positions"))
+    table = BucketedTable(spark, f"{out}/table", POSITIONS_SCHEMA, "position_id",
+                          lambda: read_table(spark, root, "positions"), buckets)
     attributes = [c for c in POSITIONS_SCHEMA.fieldNames() if c != "position_id" and c not in CHANGE_VALUES]
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -101,18 +103,23 @@ def stream_position_upserts(spark: SparkSession, root: str, out: str | None = No
                    .groupBy("position_id").agg(
                        last.alias("c"),
                        F.count_if((F.col("op") == 2) & (F.col("change_seq") < F.col("_last_seq"))).alias("_deletes")))
-        current = table.latest(before=epoch)
-        untouched = current.join(per_key.select("position_id"), "position_id", "left_anti")
-        changed = (per_key.where(F.col("c.op") != 2)
-                   .join(current.select("position_id", *attributes), "position_id", "left")
-                   .select("position_id",
-                           *[F.when(F.col("_deletes") == 0, F.col(a)).alias(a) for a in attributes],
-                           *[F.col(f"c.{v}").alias(v) for v in CHANGE_VALUES]))
-        table.commit(untouched.unionByName(changed.select(*POSITIONS_SCHEMA.fieldNames())), epoch)
+        per_key = table.bucket_of(per_key).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = per_key.select("bucket").distinct()
+            current = table.current(before=epoch, buckets=touched)
+            untouched = current.join(per_key.select("position_id"), "position_id", "left_anti")
+            changed = (per_key.where(F.col("c.op") != 2)
+                       .join(current.select("position_id", *attributes), "position_id", "left")
+                       .select("position_id",
+                               *[F.when(F.col("_deletes") == 0, F.col(a)).alias(a) for a in attributes],
+                               *[F.col(f"c.{v}").alias(v) for v in CHANGE_VALUES]))
+            table.commit(untouched.unionByName(changed.select(*POSITIONS_SCHEMA.fieldNames())), touched, epoch)
+        finally:
+            per_key.unpersist()
 
     changes = stream_table(spark, source or root, "position_changes")
     run_available(changes.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
-    return table.latest()
+    return table.current()
 
 
 HOURLY_SCHEMA = T.StructType([

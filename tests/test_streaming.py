@@ -116,3 +116,16 @@ def test_counterparty_stream_load_by_load(spark, sf001, tmp_path):
             pq.write_table(part, os.path.join(source, f"cpty_snapshot-{lid:03d}.parquet"))
         streamed = s.stream_counterparty_loads(spark, sf001, out=out, source=source)
     assert _rows(streamed) == _rows(d.counterparty_dimension_replay(spark, sf001))
+
+
+def test_position_upserts_rewrite_only_touched_buckets(spark, sf001, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(source)
+    parts = _split(sf001, "position_changes", source, "change_seq", 4)
+    for path, chunk in parts:
+        pq.write_table(chunk.slice(0, 3), path)
+        s.stream_position_upserts(spark, sf001, out=out, source=source, buckets=16)
+    commits = spark.read.parquet(f"{out}/table/commits")
+    assert commits.groupBy("epoch").count().agg({"count": "max"}).first()[0] <= 3
+    final = s.stream_position_upserts(spark, sf001, out=out, source=source, buckets=16)
+    assert final.count() == final.select("position_id").distinct().count()
