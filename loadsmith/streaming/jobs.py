@@ -16,7 +16,7 @@ from ..plans.positions import CHANGE_VALUES, POSITIONS_SCHEMA
 from ..plans.trades import LAST_TRADE_PRODUCT_TYPES, LAST_TRADE_QUANTITIES, LAST_TRADE_SCHEMA
 from ..session import new_location
 from ..sources.sinks import append_rows, new_attempt, path_exists, write_table
-from ..sources.tables import read_table
+from ..sources.tables import SCHEMAS, read_table
 from .common import BucketedTable, CommitLog, VersionedTable, read_committed, run_available, stream_table
 
 
@@ -154,44 +154,72 @@ def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None =
                               source: str | None = None) -> DataFrame:
     """Apply counterparty snapshot rows to the dimension load by load as they stream in.
 
-    A micro-batch applies, in time order, every calendar load up to the newest
-    load it holds; calendar loads without rows are applied as empty snapshots,
-    which close every open version.  Each load's snapshot must arrive whole in
-    one micro-batch (one file per load).
+    Arriving rows are staged.  A load is complete once rows of a later
+    calendar load arrive; every micro-batch then applies, in time order, the
+    complete loads not yet applied (calendar loads without rows are empty
+    snapshots, which close every open version) and commits the dimension.
+    The result is the committed dimension with the loads still open (the
+    newest ones) applied on top, so it equals applying every load seen so far;
+    rows of a load arriving after a later load has been applied are too late.
     """
     out = out or new_location(spark, "streams", "counterparty_loads")
     table = VersionedTable(spark, f"{out}/table", DIMENSION_SCHEMA,
                            lambda: read_table(spark, root, "dim_counterparty"))
+    staged_log = CommitLog(spark, f"{out}/staged_commits")
     calendar = read_table(spark, root, "load_calendar")
+    snapshot_schema = SCHEMAS["cpty_snapshot"]
+
+    def staged() -> DataFrame:
+        return read_committed(spark, f"{out}/staged", staged_log, snapshot_schema)
+
+    def apply_loads(state: DataFrame, rows: DataFrame, loads: list, step_root: str) -> DataFrame:
+        for load in loads:
+            snapshot = rows.where(F.col("load_id") == load.load_id)
+            step = f"{step_root}/{new_attempt()}"
+            write_table(apply_snapshot(spark, state, snapshot, load.load_ts), step)
+            state = spark.read.schema(DIMENSION_SCHEMA).parquet(step)
+        return state
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        newest = batch.join(calendar, "load_id").agg(F.max("load_ts")).first()[0]
-        if newest is None:
-            return
+        attempt = new_attempt()
+        write_table(batch, f"{out}/staged/epoch={epoch}/attempt={attempt}")
+        staged_log.record(epoch, attempt)
+        rows = staged()
+        newest = rows.join(calendar, "load_id").agg(F.max("load_ts")).first()[0]
         done = _applied_until(spark, out, epoch)
-        pending = calendar.where(F.col("load_ts") <= F.lit(newest))
+        complete = calendar.where(F.col("load_ts") < F.lit(newest)) if newest is not None else None
+        if complete is None:
+            return
         if done is not None:
-            pending = pending.where(F.col("load_ts") > F.lit(done))
+            complete = complete.where(F.col("load_ts") > F.lit(done))
         # The calendar is a small, fixed-size table; its rows drive the load loop.
-        state = table.latest(before=epoch)
-        for i, load in enumerate(pending.orderBy("load_ts").collect()):
-            snapshot = batch.where(F.col("load_id") == load.load_id)
-            step = f"{out}/work/epoch={epoch}/{new_attempt()}"
-            write_table(apply_snapshot(spark, state, snapshot, load.load_ts), step)
-            state = spark.read.schema(DIMENSION_SCHEMA).parquet(step)
+        loads = complete.orderBy("load_ts").collect()
+        if not loads:
+            return
+        state = apply_loads(table.latest(before=epoch), rows, loads, f"{out}/work/epoch={epoch}")
         table.commit(state, epoch)
-        append_rows(spark.createDataFrame([(epoch, newest)], COUNTERPARTY_PROGRESS), f"{out}/progress")
+        append_rows(spark.createDataFrame([(epoch, loads[-1].load_ts)], COUNTERPARTY_PROGRESS), f"{out}/progress")
 
     snapshots = stream_table(spark, source or root, "cpty_snapshot")
     run_available(snapshots.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
-    return table.latest()
-
-
-def _applied_until(spark: SparkSession, out: str, epoch: int):
+    rows = staged()
+    newest = rows.join(calendar, "load_id").agg(F.max("load_ts")).first()[0]
+    done = _applied_until(spark, out, None)
+    if newest is None or (done is not None and done >= newest):
+        return table.latest()
+    open_loads = calendar.where(F.col("load_ts") <= F.lit(newest))
+    if done is not None:
+        open_loads = open_loads.where(F.col("load_ts") > F.lit(done))
+    return apply_loads(table.latest(), rows, open_loads.orderBy("load_ts").collect(), f"{out}/view/{new_attempt()}")
+
+
+def _applied_until(spark: SparkSession, out: str, epoch: int | None):
     if not path_exists(spark, f"{out}/progress"):
         return None
     progress = spark.read.schema(COUNTERPARTY_PROGRESS).parquet(f"{out}/progress")
-    return progress.where(F.col("epoch") < epoch).agg(F.max("load_ts")).first()[0]
+    if epoch is not None:
+        progress = progress.where(F.col("epoch") < epoch)
+    return progress.agg(F.max("load_ts")).first()[0]
 
 
 STREAM_POSITION_UPSERTS_SQL = """

@@ -129,3 +129,18 @@ def test_position_upserts_rewrite_only_touched_buckets(spark, sf001, tmp_path):
     assert commits.groupBy("epoch").count().agg({"count": "max"}).first()[0] <= 3
     final = s.stream_position_upserts(spark, sf001, out=out, source=source, buckets=16)
     assert final.count() == final.select("position_id").distinct().count()
+
+
+def test_counterparty_stream_with_loads_split_across_batches(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(source)
+    table = pq.read_table(f"{sf001}/cpty_snapshot.parquet")
+    for lid in sorted(set(table.column("load_id").to_pylist())):
+        part = table.filter(pc.equal(table.column("load_id"), lid))
+        half = part.num_rows // 2
+        for j, chunk in enumerate([part.slice(0, half), part.slice(half)]):
+            pq.write_table(chunk, os.path.join(source, f"cpty_snapshot-{lid:03d}-{j}.parquet"))
+            s.stream_counterparty_loads(spark, sf001, out=out, source=source)
+    streamed = s.stream_counterparty_loads(spark, sf001, out=out, source=source)
+    assert _rows(streamed) == _rows(d.counterparty_dimension_replay(spark, sf001))
