@@ -196,10 +196,11 @@ def _calendar_rows(spark: SparkSession, root: str) -> list:
 def replay_loads(spark: SparkSession, root: str, dimension: DataFrame, out: str) -> DataFrame:
     """Apply every calendar load in time order, writing the dimension between loads."""
     snapshots = read_table(spark, root, "cpty_snapshot")
+    # Quarantine of every load in one pass: rows are grouped by (load, key) anyway.
+    write_table(quarantined_snapshot_rows(snapshots), f"{out}/quarantine", partition_by=["load_id"])
     state = dimension
     for i, load in enumerate(_calendar_rows(spark, root)):
         snapshot = snapshots.where(F.col("load_id") == load.load_id)
-        write_table(quarantined_snapshot_rows(snapshot), f"{out}/quarantine/load_id={load.load_id}")
         path = write_table(apply_snapshot(spark, state, snapshot, load.load_ts), f"{out}/state/{i:05d}")
         state = read_back(spark, path, DIMENSION_SCHEMA)
     return state
