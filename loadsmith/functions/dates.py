@@ -73,17 +73,19 @@ def decode_time(value: Column, time_type: Column, zone: Column, anchor: Column)
                                     _digits(value, 9, 2), _digits(value, 11, 2), seconds)
     day_only = F.try_make_timestamp_ntz(_digits(value, 1, 4), _digits(value, 5, 2), _digits(value, 7, 2),
                                         F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    # Steps that leave the years 1 to 9999 in any case are NULL before any date is computed.
+    within = lambda most: is_int & F.coalesce(n.between(-most, most), F.lit(False))
     local_day = (
-        F.when((time_type == "day") & is_int, F.date_add(anchor, n))
-        .when((time_type == "month") & is_int, F.add_months(anchor, n))
-        .when((time_type == "year") & is_int, F.add_months(anchor, n * 12))
+        F.when((time_type == "day") & within(3_660_000), F.date_add(anchor, n))
+        .when((time_type == "month") & within(120_000), F.add_months(anchor, n))
+        .when((time_type == "year") & within(10_000), F.add_months(anchor, n * 12))
         .when(time_type == "endOfNextMonth", F.last_day(F.add_months(anchor, 1)))
         .when(time_type == "endOfQuarter", F.last_day(F.add_months(F.trunc(anchor, "quarter"), 2)))
         .when(time_type == "endOfYear", F.make_date(F.year(anchor), F.lit(12), F.lit(31)))
     )
     local = (F.when(time_type == "date", F.when(value.rlike(r"^\d{8}\z"), day_only))
              .when(time_type == "datetime", F.when(value.rlike(r"^\d{14}\z"), full))
-             .otherwise(local_day.cast("timestamp_ntz")))
+             .otherwise(F.when(F.year(local_day).between(1, 9999), local_day).cast("timestamp_ntz")))
     tz = F.when(zone.isNull() | (F.trim(zone) == ""), F.lit("UTC")).otherwise(zone)
     return F.when(local.isNotNull() & is_known_zone(tz), F.convert_timezone(tz, F.lit("UTC"), local))
 

@@ -77,34 +77,20 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str, seq: str, val
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     latest = latest_valid_change(changes, key, seq, values, op)
-    joined = target.withColumn("_stored", F.lit(True)).join(latest, key, "full_outer")
-    stored = F.coalesce(F.col("_stored"), F.lit(False))
     o = F.col("_op")
-
-    def row(replace: bool, blank: bool) -> Column:
-        fields = [F.col(key).alias(key)]
-        for c in target.columns:
-            if c == key:
-                continue
-            if c in values:
-                fields.append((F.col(f"_new_{c}") if replace else F.col(c)).alias(c))
-            else:
-                fields.append((F.lit(None).cast(target.schema[c].dataType) if blank else F.col(c)).alias(c))
-        return F.struct(*fields)
-
-    kept_as_is = stored & (o.isNull() | (o != DELETE))
-    if mode == "update":
-        outputs = [F.when(kept_as_is & (F.coalesce(o, F.lit(-1)) != UPDATE), row(False, False)),
-                   F.when(stored & (o == UPDATE), row(True, False)),
-                   F.when(o == INSERT, row(True, True))]
-    elif mode == "update_as_insert":
-        outputs = [F.when(kept_as_is, row(False, False)),
-                   F.when(o.isin(INSERT, UPDATE), row(True, True))]
+    joined = target.join(latest, key, "left")
+    fresh = latest.select(*[F.col(c) if c == key else F.col(f"_new_{c}").alias(c) if c in values
+                            else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns], "_op")
+    replaced = {"update": [UPDATE], "update_as_insert": [], "update_else_insert": [INSERT, UPDATE]}[mode]
+    new = F.coalesce(o.isin(replaced), F.lit(False)) if replaced else F.lit(False)
+    kept = joined.where(o.isNull() | (o != DELETE)).select(
+        *[F.when(new, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in target.columns])
+    # Appended rows come from the changes, one per key, however often the key is stored.
+    if mode == "update_else_insert":
+        added = fresh.where(o.isin(INSERT, UPDATE)).join(target.select(key), key, "left_anti")
     else:
-        outputs = [F.when(stored & o.isNull(), row(False, False)),
-                   F.when(stored & o.isin(INSERT, UPDATE), row(True, False)),
-                   F.when(~stored & o.isin(INSERT, UPDATE), row(True, True))]
-    return joined.select(F.inline(F.array_compact(F.array(*outputs)))).select(*target.columns)
+        added = fresh.where(o.isin([INSERT] if mode == "update" else [INSERT, UPDATE]))
+    return kept.unionByName(added.select(*target.columns))
 
 
 def update_as_insert(target: DataFrame, changes: DataFrame, key: str, seq: str, values: Sequence[str],

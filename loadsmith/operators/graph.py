@@ -16,19 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NotConverged(RuntimeError):
-    """The propagation did not settle within the allowed number of rounds."""
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Returns ``node`` and ``component`` (the smallest node id of its component)."""
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
     labels = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
               .distinct().withColumn("component", F.col("node")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .select(F.col("b").alias("node"), F.col("component").alias("offer")))
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
@@ -47,4 +42,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..operators.lookups import (account_lookup, lookup_all, lookup_columns, lookup_exists,
                                  preferred_rows, resolve_key)
-from ..session import new_location
+from ..session import work_dir
 from ..sources.sinks import materialize_lookup
 from ..sources.tables import read_table
 from .feed import NUMBER_RULES, RESENT_MARKED_SQL, VALIDATE_TRADE_FEED_SQL, not_resent
@@ -157,8 +159,12 @@ FROM ({RESOLVED_FEED_SQL}) GROUP BY 1, 2
 
 def materialize_preferred_matchcodes(spark: SparkSession, root: str, path: str | None = None,
                                      refresh: bool = False) -> DataFrame:
-    """The preferred match-code lookup as a named table, reused across runs until refreshed."""
-    path = path or new_location(spark, "lookups", "preferred_matchcodes")
+    """The preferred match-code lookup as a named table, reused across runs until refreshed.
+
+    By default every folder of tables has its own lookup in the work folder.
+    """
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:24]
+    path = path or f"{work_dir(spark)}/lookups/preferred_matchcodes/{source}"
 
     def build() -> DataFrame:
         return matchcode_account_chain(spark, root).select("matchcode", "ucndg")

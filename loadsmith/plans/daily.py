@@ -72,10 +72,15 @@ def _checks(feed_rows: int):
 
 def daily_trade_load(spark: SparkSession, root: str, out: str | None = None,
                      load_id: str | None = None) -> DataFrame:
-    """Run the day's load and publish its outputs together; returns the published new trades."""
+    """Run the day's load and publish its outputs together; returns the published new trades.
+
+    The load is named after the last day on which the feed received rows, so
+    running it again replaces the day instead of adding its trades twice.
+    """
     out = out or new_location(spark, "daily")
-    load_id = load_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    feed_rows = read_table(spark, root, "trade_feed").count()
+    feed_rows, last_day = read_table(spark, root, "trade_feed").agg(
+        F.count(F.lit(1)), F.max(F.to_date("received_at")).cast("string")).first()
+    load_id = load_id or last_day or "empty"
     outputs, shared = daily_outputs(spark, root)
     try:
         publish_load(spark, out, load_id, outputs, _checks(feed_rows))

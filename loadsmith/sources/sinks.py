@@ -140,9 +140,9 @@ def materialize_lookup(spark: SparkSession, build, path: str, refresh: bool = Fa
     inputs.  A refresh writes a new version beside the old ones, and readers take
     the newest complete version, so a failed refresh leaves the old table in use.
     """
-    if refresh or not path_exists(spark, path):
+    if refresh or not path_exists(spark, f"{path}/_complete"):
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         write_table(build(), f"{path}/version={version}")
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max("version").alias("version"))
-    return table.join(newest, "version", "left_semi").drop("version")
+        append_rows(spark.createDataFrame([(version,)], "name string"), f"{path}/_complete")
+    newest = spark.read.schema("name string").parquet(f"{path}/_complete").agg(F.max("name")).first()[0]
+    return spark.read.parquet(f"{path}/version={newest}")

@@ -14,12 +14,15 @@ from ..sources.tables import SCHEMAS
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the parquet files of table ``name`` arriving in ``folder``, with its declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    """Stream the parquet files of table ``name`` arriving in ``folder``, with its declared schema.
+
+    The table may be one file, a folder of part files, or several of either
+    whose names go on with a digit, ``-`` or ``_`` and a digit after the table's name.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/" + (glob or f"{name}{{,[0-9]*,[-_][0-9]*}}.parquet"))
 
 
 def run_available(writer) -> None:
