@@ -172,7 +172,7 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
     return "".join(html) + "</body></html>", labels
 
 
-def train(pages: int = 800, passes: int = 6, seed: int = 11) -> Labeller:
+def train(pages: int = 1600, passes: int = 8, seed: int = 11) -> Labeller:
     """A labeller trained on made-up pages, the same one for the same arguments."""
     rng, hasher, slots = random.Random(seed), WordHasher(), {}
     data = []
