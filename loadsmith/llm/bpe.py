@@ -16,6 +16,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,7 @@ def automaton() -> tuple[np.ndarray, np.ndarray]:
     return step.ravel(), cut.ravel()
 
 
+@cache
 def code_point_classes() -> np.ndarray:
     """Letter, number, white space (as ``SPACE_RUN``) or other, for every code point."""
     kinds = {"L": LETTER, "N": NUMBER}

@@ -10,21 +10,50 @@ cut into sequences whose lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .bpe import Encoder, read_ranks
+from .bpe import read_ranks
 from .common import documents, stored
 
 END_ID = 0
 DIMENSIONS, LEVELS = 3, 16
 SLOTS = 4096
+CACHED_WORDS = 500_000
+# How the vocabulary splits texts before it merges bytes.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_STARTS = re.compile(r" (?=\S)")
+
+
+class WordEncoder(dict):
+    """Encodes texts word by word and remembers the ids of each word, as 16-bit numbers.
+
+    A space before a word always starts a new token, so the words of a text can
+    be encoded apart: keys are words without that space.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = array("H", self.merge(" " + word)).tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        first, *words = WORD_STARTS.split(text)
+        return array("H", self.merge(first)).tobytes() + b"".join(map(self.__getitem__, words))
 
 
 def hilbert_key(point: list[int], bits: int = LEVELS) -> int:
@@ -57,7 +86,7 @@ def hilbert_key(point: list[int], bits: int = LEVELS) -> int:
 
 def curve_place(ids: np.ndarray, projection: np.ndarray) -> int:
     """Hilbert key of a document's hashed token vector."""
-    counts = np.bincount(ids % SLOTS, minlength=SLOTS)
+    counts = np.bincount(ids % SLOTS, minlength=SLOTS).astype(float)
     point = counts @ projection / max(1.0, float(np.sqrt(counts @ counts)))
     return hilbert_key(np.minimum((np.tanh(point / 2) + 1) / 2 * (1 << LEVELS), (1 << LEVELS) - 1).astype(int).tolist())
 
@@ -113,12 +142,12 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     kind = docs.schema[id_col].dataType.simpleString()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value, "<u2")
+        encoder = WordEncoder(ranks.value)
         projection = np.random.default_rng(7).choice([-1.0, 1.0], (SLOTS, DIMENSIONS))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = [x + b"\0\0" for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
+                ids = [encoder.encode(t or "") + b"\0\0" for t in part.column("text").to_pylist()]  # the end id last
                 places = [curve_place(np.frombuffer(x, "<u2"), projection) for x in ids]
                 yield pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), pa.array(places, pa.int64()),
                                                   pa.array(ids, pa.binary())], ["row", "id", "place", "ids"])
