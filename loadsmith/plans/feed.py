@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.sql_functions import register_functions
 from ..functions.validation import Rule, error_rows, validate_table
 from ..session import new_location
 from ..sources.sinks import read_back, write_error_log, write_table
@@ -316,3 +317,30 @@ SELECT coalesce(f.code, s.code) AS code, coalesce(f.trade_day, s.trade_day) AS t
 FROM f FULL OUTER JOIN s ON f.code = s.code AND f.trade_day = s.trade_day
 WHERE coalesce(feed_rows, 0) <> coalesce(stored_rows, 0)
 """
+
+
+# Incoming turnover as a report writer states it, with the field checks and conversions called by name.
+FEED_TURNOVER_SPARK_SQL = """
+SELECT out_date(trade_date, 'yyyyMMdd', test_date(trade_date, 'yyyyMMdd', 'trade_date')) AS trade_date,
+       out_string(product_type, test_string(product_type, 5, 'product_type')) AS product_type,
+       count(*) AS feed_rows,
+       count_if(test_number(net_amount, 15, 'net_amount') IS NOT NULL) AS failed_amounts,
+       CAST(sum(out_integer(trade_qty, test_number(trade_qty, 7, 'trade_qty'))) AS DECIMAL(18,0)) AS quantity_total,
+       sum(out_decimal(net_amount, test_number(net_amount, 15, 'net_amount'))) AS net_amount_total
+FROM {feed} GROUP BY 1, 2
+"""
+
+
+def feed_turnover_in_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover per trade date and product type of the raw feed, re-sent rows once."""
+    register_functions(spark)
+    return spark.sql(FEED_TURNOVER_SPARK_SQL, feed=not_resent(read_table(spark, root, "trade_feed")))
+
+
+FEED_TURNOVER_SQL = f"""
+SELECT v.trade_date, v.product_type, count(*) AS feed_rows,
+       count(*) FILTER (WHERE v.error_message LIKE '%ERROR net_amount: %') AS failed_amounts,
+       CAST(sum(v.trade_qty) AS DECIMAL(18, 0)) AS quantity_total, CAST(sum(v.net_amount) AS DECIMAL(28, 2)) AS net_amount_total
+FROM ({VALIDATE_TRADE_FEED_SQL}) v JOIN ({RESENT_MARKED_SQL}) m ON m.row_id = v.row_id AND m.row_id = m.original_row_id
+GROUP BY ALL
+"""

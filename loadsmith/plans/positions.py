@@ -309,3 +309,49 @@ WITH m AS (SELECT *, coalesce(marker IN ('COMMIT_BEFORE', 'ROLLBACK_BEFORE'), fa
 SELECT g.change_seq, g.batch_id, g.position_id, g.op FROM g JOIN o USING (batch_id, gid)
 WHERE starts_with(o.outcome, 'COMMIT')
 """
+
+PLAN_CHANGES_SCHEMA = T.StructType([
+    T.StructField("position_id", T.LongType()), T.StructField("period", T.IntegerType()),
+    T.StructField("change", T.StringType()),
+    *[T.StructField(f"{side}_payment_date", T.DateType()) for side in ("old", "new")],
+    *[T.StructField(f"{side}_{c}", T.DecimalType(17, 2)) for c in ("nominal", "amount") for side in ("old", "new")]])
+
+
+def compare_plans(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Payments that only one of two repayment plans has, or that differ between them."""
+    keys, values = ["position_id", "period"], ["payment_date", "nominal", "amount"]
+
+    def side(plan: DataFrame, name: str) -> DataFrame:
+        return plan.select(*keys, F.col("payment_date").alias(f"{name}_payment_date"),
+                           F.col("nominal_eur_val").alias(f"{name}_nominal"),
+                           F.col("amount_eur_val").alias(f"{name}_amount"), F.lit(True).alias(f"in_{name}"))
+
+    both = side(old, "old").join(side(new, "new"), keys, "full")
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}"))
+    change = (F.when(F.col("in_new").isNull(), "removed").when(F.col("in_old").isNull(), "added")
+              .when(~same, "altered"))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*PLAN_CHANGES_SCHEMA.fieldNames()))
+
+
+def repayment_plan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the committed position changes and list every payment that they remove, add or alter.
+
+    Writes the new positions, their repayment plan, the rejected changes and
+    the positions that can't be scheduled.
+    """
+    out = out or new_location(spark, "schedules", "plan_changes")
+    committed = commit_groups(read_table(spark, root, "position_changes"), "batch_id", "change_seq")
+    forwarded, rejected = split_rejects(committed)
+    write_error_log(rejected, f"{out}/rejected_changes")
+    positions = read_table(spark, root, "positions")
+    state = apply_changes(positions, forwarded, "position_id", "change_seq", CHANGE_VALUES, "update_else_insert")
+    current = read_back(spark, write_table(state, f"{out}/positions"), POSITIONS_SCHEMA)
+    plan, unscheduled = sch.repayment_schedule(current, POSITION_KEYS)
+    write_error_log(unscheduled, f"{out}/rejected_positions")
+    new = read_back(spark, write_table(plan, f"{out}/plan"), SCHEDULE_SCHEMA)
+    old, _ = schedule_and_rejects(spark, root)
+    path = write_table(compare_plans(old, new), f"{out}/changes")
+    return read_back(spark, path, PLAN_CHANGES_SCHEMA)
