@@ -88,8 +88,3 @@ def decode_time(value: Column, time_type: Column, zone: Column, anchor: Column)
              .otherwise(F.when(F.year(local_day).between(1, 9999), local_day).cast("timestamp_ntz")))
     tz = F.when(zone.isNull() | (F.trim(zone) == ""), F.lit("UTC")).otherwise(zone)
     return F.when(local.isNotNull() & is_known_zone(tz), F.convert_timezone(tz, F.lit("UTC"), local))
-
-
-def decode_date(time: Column, anchor: Column) -> Column:
-    """``decode_time`` for an encoded time struct with fields value, type and timezone."""
-    return decode_time(time["value"], time["type"], time["timezone"], anchor)

@@ -48,14 +48,6 @@ def preferred_rows(xref: DataFrame, key: str = "matchcode", value: str = "ndg",
         [value, source])
 
 
-def lookup_value(df: DataFrame, table: DataFrame, left_on: Column | str, right_on: str,
-                 value: str, alias: str | None = None) -> DataFrame:
-    """Unconnected lookup: one value (or NULL) per row; ``table`` has one row per key."""
-    left_key = F.col(left_on) if isinstance(left_on, str) else left_on
-    right = table.select(F.col(right_on).alias("_lk"), F.col(value).alias(alias or value))
-    return df.join(right, left_key == F.col("_lk"), "left").drop("_lk")
-
-
 def lookup_columns(df: DataFrame, table: DataFrame, left_on: str, right_on: str,
                    columns: Sequence[str]) -> DataFrame:
     """Connected lookup: several columns from the one matching row, NULL on a miss."""
@@ -89,38 +81,9 @@ def account_lookup(preferred: DataFrame, accounts: DataFrame, key: str = "matchc
     return preferred.join(known, value, "inner").select(key, value)
 
 
-def lookup_chain(df: DataFrame, on: str, hops: Sequence[tuple[DataFrame, str, str]], name: str) -> DataFrame:
-    """Follow ``on`` through each hop ``(table, key, value)`` in turn; NULL once a hop misses.
-
-    The hops are joined to each other first (they are lookups, one row per key),
-    then the incoming rows meet the chained table in a single left join.
-    """
-    first, key, value = hops[0]
-    chain = first.select(F.col(key).alias("_start"), F.col(value).alias("_v"))
-    for table, hop_key, hop_value in hops[1:]:
-        step = table.select(F.col(hop_key).alias("_v"), F.col(hop_value).alias("_next"))
-        chain = chain.join(step, "_v", "inner").select("_start", F.col("_next").alias("_v"))
-    return (df.join(chain, F.col(on) == F.col("_start"), "left")
-            .withColumnRenamed("_v", name).drop("_start"))
-
-
-def enrich_with_latest(incoming: DataFrame, history: DataFrame, left_on: str, keys: Sequence[str],
-                       order_by: Sequence[str], columns: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Attach to every incoming row the latest stored row (by ``order_by``) of its key."""
-    from .selection import latest_per_key
-    latest = latest_per_key(history, keys, order_by, columns, where)
-    return lookup_columns(incoming, latest, left_on, keys[0], [*order_by, *columns])
-
-
-def query_per_row(spark, sql: str, params: dict | None = None) -> DataFrame:
-    """Run SQL text that binds a subquery to each input row (``LEFT JOIN LATERAL``) over registered views."""
-    return spark.sql(sql, args=params or {})
-
-
-def resolve_key(df: DataFrame, row_key: str, code: str, code_type: str,
-                lookup: DataFrame, accounts: DataFrame, direct_type: str = "NDG",
-                verify_direct: bool = True, account_key: str = "ucndg",
-                lookup_key: str = "matchcode", lookup_value_col: str = "ndg") -> DataFrame:
+def resolve_key(df: DataFrame, code: str, code_type: str, lookup: DataFrame, accounts: DataFrame,
+                direct_type: str = "NDG", verify_direct: bool = True, account_key: str = "ucndg",
+                lookup_key: str = "matchcode", lookup_value: str = "ndg", codes: DataFrame | None = None) -> DataFrame:
     """Resolve each row's code to an account; first hit of the resolution steps.
 
     1. ``direct``: the code type is ``direct_type`` and the code is an account
@@ -130,41 +93,34 @@ def resolve_key(df: DataFrame, row_key: str, code: str, code_type: str,
     4. ``before``: the text before the first ``_`` through the lookup;
     otherwise ``none`` with a NULL account.
 
-    Each row becomes at most four probe rows that meet one union of targets in a
-    single join; the first hit per row is then taken with a map-side combined
-    aggregation.  Output: ``row_key``, ``resolved_ndg``, ``resolved_by``.
+    Every distinct code is resolved once: it becomes at most four probes that
+    meet one union of targets in a single join.  The rows then meet their codes
+    in one left join, so all of them are kept, with all their columns and
+    ``resolved_ndg`` and ``resolved_by``.  ``codes`` may name a table that has
+    the codes of ``df`` but is cheaper to read.
     """
-    c = F.col(code)
+    is_direct = F.coalesce(F.col(code_type) == direct_type, F.lit(False))
+    c = F.col("_code")
     sep = F.instr(c, "_")
-    has_sep = sep > 0
-    after = F.substring(c, sep + 1, F.length(c))
-    before = F.substring(c, F.lit(1), sep - 1)
-    direct = F.col(code_type) == direct_type
-    probes = F.array(
-        F.when(direct & F.lit(verify_direct), F.struct(F.lit(1).alias("step"), F.lit("acct").alias("kind"), c.alias("probe"))),
-        F.struct(F.lit(2).alias("step"), F.lit("xref").alias("kind"), c.alias("probe")),
-        F.when(has_sep, F.struct(F.lit(3).alias("step"), F.lit("xref").alias("kind"), after.alias("probe"))),
-        F.when(has_sep, F.struct(F.lit(4).alias("step"), F.lit("xref").alias("kind"), before.alias("probe"))),
-    )
-    exploded = (df.where(c.isNotNull())
-                .select(row_key, F.explode(F.array_compact(probes)).alias("p"))
-                .select(row_key, "p.step", "p.kind", "p.probe"))
+    steps = [(F.col("_direct") & F.lit(verify_direct), "acct", c), (F.lit(True), "xref", c),
+             (sep > 0, "xref", F.substring(c, sep + 1, F.length(c))),
+             (sep > 0, "xref", F.substring(c, F.lit(1), sep - 1))]
+    probes = F.array_compact(F.array(*[
+        F.when(applies, F.struct(F.lit(n).alias("step"), F.lit(kind).alias("kind"), text.alias("probe")))
+        for n, (applies, kind, text) in enumerate(steps)]))
+    wanted = ((codes if codes is not None else df).select(F.col(code).alias("_code"), is_direct.alias("_direct"))
+              .where(c.isNotNull()).distinct().select("_code", "_direct", F.inline(probes)))
     targets = (accounts.select(F.lit("acct").alias("kind"), F.col(account_key).alias("probe"),
                                F.col(account_key).alias("target")).distinct()
                .unionByName(lookup.select(F.lit("xref").alias("kind"), F.col(lookup_key).alias("probe"),
-                                          F.col(lookup_value_col).alias("target"))))
-    hits = (exploded.join(targets, ["kind", "probe"], "inner")
-            .groupBy(row_key).agg(F.min(F.struct("step", "target")).alias("_hit")))
-    step = F.col("_hit.step")
-    step_name = F.lit("none")
-    for i, name in reversed(list(enumerate(RESOLUTION_STEPS, start=1))):
-        step_name = F.when(step == i, F.lit(name)).otherwise(step_name)
-    resolved = df.select(row_key, code, code_type).join(hits, row_key, "left")
+                                          F.col(lookup_value).alias("target"))))
+    hits = (wanted.join(targets, ["kind", "probe"]).groupBy("_code", "_direct")
+            .agg(F.min(F.struct("step", "target")).alias("_hit")))
+    joined = df.join(hits, (F.col(code) == c) & (is_direct == F.col("_direct")), "left")
+    names = F.array(*[F.lit(name) for name in RESOLUTION_STEPS])
+    target, by = F.col("_hit.target"), F.coalesce(F.get(names, F.col("_hit.step")), F.lit("none"))
     if not verify_direct:
-        unchecked = direct & c.isNotNull()
-        ndg = F.when(unchecked, c).otherwise(F.col("_hit.target"))
-        by = F.when(unchecked, F.lit("direct")).otherwise(step_name)
-    else:
-        ndg = F.col("_hit.target")
-        by = step_name
-    return resolved.select(row_key, code, ndg.alias("resolved_ndg"), by.alias("resolved_by"))
+        unchecked = is_direct & F.col(code).isNotNull()
+        target = F.when(unchecked, F.col(code)).otherwise(target)
+        by = F.when(unchecked, F.lit("direct")).otherwise(by)
+    return joined.select(*[df[name] for name in df.columns], target.alias("resolved_ndg"), by.alias("resolved_by"))

@@ -13,20 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                    columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values, after filtering.
 
     The filter runs before ranking, so an older qualifying row beats a newer one
     that does not qualify.  Rows equal in ``order_by`` must be copies of each other.
+    Ordered by a single column (never NULL), fixed-width values need no sort:
+    each is a ``max_by`` in one hash aggregate.
     """
     if where is not None:
         df = df.where(where)
     payload = [c for c in columns if c not in order_by and c not in keys]
+    if len(order_by) == 1:
+        return df.groupBy(*keys).agg(F.max(order_by[0]).alias(order_by[0]),
+                                     *[F.max_by(c, order_by[0]).alias(c) for c in payload])
     top = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in payload]))
     return (df.groupBy(*keys).agg(top.alias("_top"))
             .select(*keys, *[F.col(f"_top.{c}").alias(c) for c in [*order_by, *payload]]))
@@ -78,20 +79,6 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return unique.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def rank_rows(df: DataFrame, order: Sequence[Column], n: int,
-              keys: Sequence[str] | None = None) -> DataFrame:
-    """Top ``n`` rows overall (``orderBy().limit``) or per group (``row_number() <= n``)."""
-    if not keys:
-        return df.orderBy(*order).limit(n)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct rows after projecting to ``columns``."""
-    return df.select(*columns).distinct()
-
-
 def version_heads(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Highest id per group of ``keys`` (for example message, business key and hash)."""
     return df.groupBy(*keys).agg(F.max(id_col).alias(id_col)).select(id_col, *keys)

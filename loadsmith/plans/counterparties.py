@@ -66,16 +66,17 @@ FROM trade_feed
 
 
 def resolved_feed(spark: SparkSession, root: str, feed: DataFrame | None = None) -> DataFrame:
-    """row_id, counterparty_code, resolved_ndg and resolved_by for every feed row."""
-    feed = feed if feed is not None else read_table(spark, root, "trade_feed")
+    """``feed`` (default: the whole feed) with each row's account ``resolved_ndg`` and the step ``resolved_by``."""
+    whole = read_table(spark, root, "trade_feed")
     accounts = read_table(spark, root, "accounts")
     lookup = account_lookup(preferred(spark, root), accounts)
-    return resolve_key(feed, "row_id", "counterparty_code", "cpty_code_type", lookup, accounts)
+    return resolve_key(feed if feed is not None else whole, "counterparty_code", "cpty_code_type", lookup, accounts,
+                       codes=whole)
 
 
 def resolve_feed_counterparty(spark: SparkSession, root: str) -> DataFrame:
     """Each feed row's counterparty code resolved through the direct check and match codes."""
-    return resolved_feed(spark, root)
+    return resolved_feed(spark, root).select("row_id", "counterparty_code", "resolved_ndg", "resolved_by")
 
 
 RESOLVED_FEED_SQL = f"""
@@ -132,20 +133,16 @@ def counterparty_exposure(spark: SparkSession, root: str) -> DataFrame:
     feed = not_resent(read_table(spark, root, "trade_feed"))
     net_rule = next(r for r in NUMBER_RULES if r.field == "net_amount")
     err = net_rule.check(F.col("net_amount"))
-    amounts = feed.select("row_id", net_rule.convert(F.col("net_amount"), err).alias("net_amount"))
-    resolved = resolved_feed(spark, root, feed).select("row_id", "resolved_ndg")
-    joined = resolved.where(F.col("resolved_ndg").isNotNull()).join(amounts, "row_id")
-    return joined.groupBy("resolved_ndg").agg(
+    resolved = resolved_feed(spark, root, feed).where(F.col("resolved_ndg").isNotNull())
+    amounts = resolved.select("resolved_ndg", net_rule.convert(F.col("net_amount"), err).alias("net_amount"))
+    return amounts.groupBy("resolved_ndg").agg(
         F.count(F.lit(1)).alias("feed_rows"), F.count("net_amount").alias("priced_rows"),
         F.sum("net_amount").cast("decimal(28,2)").alias("net_amount_total"))
 
 
 def counterparty_resolution_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of feed rows and distinct codes per resolution step."""
-    feed = read_table(spark, root, "trade_feed")
-    resolved = resolved_feed(spark, root, feed).join(
-        feed.select("row_id", "received_at"), "row_id")
-    return (resolved.groupBy(F.to_date("received_at").alias("received_day"), "resolved_by")
+    return (resolved_feed(spark, root).groupBy(F.to_date("received_at").alias("received_day"), "resolved_by")
             .agg(F.count(F.lit(1)).alias("feed_rows"),
                  F.count_distinct("counterparty_code").alias("distinct_codes")))
 

@@ -246,16 +246,17 @@ WHERE trade_date IS NOT NULL AND date_diff('day', trade_date, CAST(received_at A
 """
 
 
-def mark_resent(feed: DataFrame) -> DataFrame:
+def mark_resent(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Adds ``original_row_id``: the first arrival of the row's content (itself for originals).
 
     The original of each content group (NULLs equal) is found with a map-side
     combined ``min(struct(received_at, row_id))`` aggregation and joined back
     on the content with NULL-safe equality, so even one group of copies holding
     a large share of the feed is split by adaptive skew handling instead of
-    being sorted in one task.
+    being sorted in one task.  ``known`` holds the rows that count as arrived
+    (default: ``feed`` itself) when only some of them are to be marked.
     """
-    firsts = feed.groupBy(*[F.col(c).alias(f"_k_{c}") for c in CONTENT_COLUMNS]).agg(
+    firsts = (known if known is not None else feed).groupBy(*[F.col(c).alias(f"_k_{c}") for c in CONTENT_COLUMNS]).agg(
         F.min(F.struct("received_at", "row_id"))["row_id"].alias("original_row_id"))
     same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in CONTENT_COLUMNS]
     cond = same[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .counterparties import RESOLVED_FEED_SQL, resolved_feed
-from .feed import RESENT_MARKED_SQL, VALIDATE_TRADE_FEED_SQL, mark_resent, validated_feed
+from .feed import RESENT_MARKED_SQL, VALIDATE_TRADE_FEED_SQL, mark_resent, not_resent, validated_feed
 
 
 def feed_file_quality(spark: SparkSession, root: str, max_days: int = 2) -> DataFrame:
@@ -40,11 +40,9 @@ def unresolved_counterparty_codes(spark: SparkSession, root: str) -> DataFrame:
 
     The work list for maintaining the match-code cross-reference.
     """
-    feed = read_table(spark, root, "trade_feed")
-    resolved = resolved_feed(spark, root, feed).where(
+    unresolved = resolved_feed(spark, root).where(
         (F.col("resolved_by") == "none") & F.col("counterparty_code").isNotNull())
-    arrivals = feed.select("row_id", "cpty_code_type", "received_at")
-    return (resolved.join(arrivals, "row_id").groupBy("counterparty_code")
+    return (unresolved.groupBy("counterparty_code")
             .agg(F.count(F.lit(1)).alias("feed_rows"),
                  F.count_distinct("cpty_code_type").alias("code_types"),
                  F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")))
@@ -63,13 +61,11 @@ def counterparty_segment_exposure(spark: SparkSession, root: str) -> DataFrame:
 
     Feed rows without a resolved account fall in the NULL segment and country.
     """
-    feed = mark_resent(read_table(spark, root, "trade_feed"))
-    fresh = feed.where(F.col("row_id") == F.col("original_row_id")).drop("original_row_id")
-    amounts = validated_feed(fresh).select("row_id", "net_amount")
-    resolved = resolved_feed(spark, root, fresh).select("row_id", "resolved_ndg")
+    resolved = resolved_feed(spark, root, not_resent(read_table(spark, root, "trade_feed")))
+    amounts = validated_feed(resolved, keep=["resolved_ndg"]).select("resolved_ndg", "net_amount")
     accounts = read_table(spark, root, "accounts").select(
         F.col("ucndg").alias("resolved_ndg"), "segment", "country_code")
-    rows = resolved.join(amounts, "row_id").join(accounts, "resolved_ndg", "left")
+    rows = amounts.join(accounts, "resolved_ndg", "left")
     return rows.groupBy("segment", "country_code").agg(
         F.count(F.lit(1)).alias("feed_rows"), F.count("resolved_ndg").alias("resolved_rows"),
         F.sum("net_amount").cast("decimal(28,2)").alias("net_amount_total"))

@@ -27,6 +27,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Rows with one value of ``column`` together, but a value with many rows spread over several tasks."""
+    return df.hint("rebalance", F.col(column))
+
+
 def new_attempt() -> str:
     """A fresh attempt id: every write of a job output goes to its own new folder."""
     return uuid.uuid4().hex
@@ -76,9 +81,7 @@ def split_folder_value(c) -> F.Column:
 def write_split(df: DataFrame, name_col: str, path: str) -> str:
     """Write one output folder per value of ``name_col``; the value keeps its text in the files."""
     out = df.withColumn(SPLIT_COLUMN, split_folder_value(F.col(name_col)))
-    (out.repartition(SPLIT_COLUMN).write.mode("errorifexists")
-     .partitionBy(SPLIT_COLUMN).parquet(path))
-    return path
+    return write_table(rebalanced(out, SPLIT_COLUMN), path, partition_by=[SPLIT_COLUMN])
 
 
 REGISTRY_SCHEMA = T.StructType([
@@ -93,44 +96,58 @@ class LoadCheckFailed(RuntimeError):
     """A check of a load's outputs failed, so the load was not published."""
 
 
+LOAD_COLUMN = "load_id"
+
+
 def publish_load(spark: SparkSession, root: str, load_id: str,
                  outputs: dict[str, DataFrame], checks: dict[str, object] | None = None) -> dict[str, str]:
-    """Write every output under its load id, check them, then publish them together.
-
-    ``checks`` maps a name to a callable taking the dict of written DataFrames
-    and returning True when the load is acceptable.  Each run writes into a new
-    attempt folder; the load becomes visible only by the final one-row append to
-    the registry, so if a check fails or the run stops before it, readers never
-    see any of its outputs, and a rerun of the same load id replaces the earlier
-    attempt for readers without touching its files.
+    """Publish the outputs of one load together; see ``publish_loads``."""
+    loads = spark.createDataFrame([(load_id,)], f"{LOAD_COLUMN} string")
+    return publish_loads(spark, root, loads, {n: df.withColumn(LOAD_COLUMN, F.lit(load_id)) for n, df in outputs.items()},
+                         checks)
+
+
+def publish_loads(spark: SparkSession, root: str, loads: DataFrame,
+                  outputs: dict[str, DataFrame], checks: dict[str, object] | None = None) -> dict[str, str]:
+    """Write the outputs of several loads, check them, then publish them together.
+
+    ``loads`` lists the load ids, also of loads without rows; every output names
+    the load of each row in its column ``load_id``.  ``checks`` maps a name to a
+    callable taking the dict of written DataFrames and returning True when they
+    are acceptable.  Each run writes into a new attempt folder; the loads become
+    visible only by the final append to the registry, so if a check fails or the
+    run stops before it, readers never see any of its outputs, and a rerun of a
+    load replaces its earlier attempt for readers without touching its files.
     """
     attempt = new_attempt()
-    written: dict[str, str] = {}
-    for name, df in outputs.items():
-        path = f"{root}/{name}/load_id={load_id}/attempt={attempt}"
-        write_table(df, path)
-        written[name] = path
-    staged = {name: spark.read.parquet(path) for name, path in written.items()}
+    written = {name: write_table(df, f"{root}/{name}/attempt={attempt}") for name, df in outputs.items()}
+    staged = {name: spark.read.schema(outputs[name].schema).parquet(path) for name, path in written.items()}
     for check_name, check in (checks or {}).items():
         if not check(staged):
-            raise LoadCheckFailed(f"load {load_id}: check {check_name} failed")
-    entry = spark.createDataFrame(
-        [(load_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(outputs))],
-        REGISTRY_SCHEMA)
-    append_rows(entry, f"{root}/_published")
+            raise LoadCheckFailed(f"attempt {attempt}: check {check_name} failed")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    append_rows(loads.select(F.col(LOAD_COLUMN).cast("string"), F.lit(attempt).alias("attempt"),
+                             F.lit(now).cast("timestamp_ntz").alias("published_at"),
+                             F.array(*[F.lit(n) for n in sorted(outputs)]).alias("outputs")), f"{root}/_published")
     return written
 
 
+def published_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The ids of the published loads with the attempt that readers see."""
+    if not path_exists(spark, f"{root}/_published"):
+        return spark.createDataFrame([], f"{LOAD_COLUMN} string, attempt string")
+    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{root}/_published")
+    return registry.groupBy(LOAD_COLUMN).agg(F.max(F.struct("published_at", "attempt"))["attempt"].alias("attempt"))
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """Rows of an output that belong to published loads only (the latest attempt of each load)."""
     if not path_exists(spark, f"{root}/_published"):
         return spark.createDataFrame([], schema)
-    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{root}/_published")
-    latest = registry.groupBy("load_id").agg(F.max(F.struct("published_at", "attempt"))["attempt"].alias("attempt"))
-    full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType()),
-                                               T.StructField("attempt", T.StringType())])
+    full = T.StructType([f for f in schema.fields if f.name != LOAD_COLUMN]
+                        + [T.StructField(LOAD_COLUMN, T.StringType()), T.StructField("attempt", T.StringType())])
     data = spark.read.schema(full).option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
-    return data.join(latest, ["load_id", "attempt"], "left_semi").select(*schema.fieldNames())
+    return data.join(published_loads(spark, root), [LOAD_COLUMN, "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 def materialize_lookup(spark: SparkSession, build, path: str, refresh: bool = False) -> DataFrame:

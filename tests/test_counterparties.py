@@ -46,13 +46,13 @@ def test_resolution_cascade_hand_built(spark):
                                  "row_id long, counterparty_code string, cpty_code_type string")
     lookup = account_lookup(preferred_rows(xref), accounts)
     got = {r.row_id: (r.resolved_ndg, r.resolved_by) for r in
-           resolve_key(feed, "row_id", "counterparty_code", "cpty_code_type", lookup, accounts).collect()}
+           resolve_key(feed, "counterparty_code", "cpty_code_type", lookup, accounts).collect()}
     assert got == {i: (ndg, by) for i, (_, _, ndg, by) in enumerate(codes)}
-    unchecked = resolve_key(feed, "row_id", "counterparty_code", "cpty_code_type", lookup, accounts,
+    unchecked = resolve_key(feed, "counterparty_code", "cpty_code_type", lookup, accounts,
                             verify_direct=False).where("row_id = 1").first()
     assert unchecked.resolved_ndg == "ABC"
     last = account_lookup(preferred_rows(xref, third_last=True), accounts)
-    jj = resolve_key(feed, "row_id", "counterparty_code", "cpty_code_type", last, accounts) \
+    jj = resolve_key(feed, "counterparty_code", "cpty_code_type", last, accounts) \
         .where("row_id = 2").first()
     assert jj.resolved_ndg == "N4"
 

@@ -1,19 +1,10 @@
-"""Small operators: projections, SQL functions, facts, as-of selection."""
+"""Small operators: SQL functions, change modes, table queries and error logs."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from loadsmith.functions.sql_functions import register_functions
-from loadsmith.operators import projection as pr
-
-
-def test_derive_columns_uses_earlier_variables(spark):
-    df = spark.createDataFrame([(1, "ab")], "id long, raw string")
-    out = pr.derive_columns(df, {"v": F.upper("raw"), "w": F.concat(F.col("v"), F.lit("!"))}, ["id", "w"])
-    assert out.columns == ["id", "w"] and out.first().w == "AB!"
 
 
 def test_sql_functions(spark):
@@ -27,39 +18,6 @@ def test_sql_functions(spark):
     assert row.e == "1 DATE FORMAT ERROR D: 20230230" and row.f == "abc" and row.g == "1234" and row.h is None
 
 
-def test_load_fact_keys_and_misses(spark):
-    fact = spark.createDataFrame([(1, "A", 10), (2, "Z", 5)], "deal long, code string, amount int")
-    dim = spark.createDataFrame([("A", 100)], "code string, sk long")
-    out = pr.load_fact(fact, [(dim, "code", "code", "sk")], ["deal"], ["amount"]).orderBy("deal").collect()
-    assert [(r.deal, r.sk, r.amount) for r in out] == [(1, 100, 10), (2, None, 5)]
-
-
-def test_active_as_of_half_open(spark):
-    t = dt.datetime
-    dim = spark.createDataFrame([(1, "Y", t(2024, 1, 1), None), (2, "N", t(2023, 1, 1), t(2024, 1, 1))],
-                                "id long, active_flag string, valid_from timestamp_ntz, valid_to timestamp_ntz")
-    assert [r.id for r in pr.active_as_of(dim, t(2024, 1, 1)).collect()] == [1]
-    assert [r.id for r in pr.active_as_of(dim, t(2023, 12, 31)).collect()] == [2]
-    assert [r.id for r in pr.active_as_of(dim).collect()] == [1]
-
-
-def test_pending_rows_once(spark):
-    history = spark.createDataFrame([(1, 10, 100), (2, 10, 101), (2, 10, 102), (3, 20, 103)],
-                                    "version long, dealid long, id long")
-    staging = spark.createDataFrame([(10, "N"), (10, "N"), (20, "Y")], "dealid long, status_flag string")
-    out = pr.pending_rows(history, staging, ["dealid"], F.col("status_flag") == "N")
-    assert sorted(r.id for r in out.collect()) == [100, 101, 102]
-
-
-def test_lookup_chain_misses_are_null(spark):
-    from loadsmith.operators.lookups import lookup_chain
-    rows = spark.createDataFrame([(1, "c1"), (2, "c2"), (3, None)], "id long, code string")
-    xref = spark.createDataFrame([("c1", "a1"), ("c2", "a9")], "code string, account string")
-    accounts = spark.createDataFrame([("a1", "A1")], "account string, ucndg string")
-    out = lookup_chain(rows, "code", [(xref, "code", "account"), (accounts, "account", "ucndg")], "ucndg")
-    assert {r.id: r.ucndg for r in out.collect()} == {1: "A1", 2: None, 3: None}
-
-
 def test_change_mode_shortcuts(spark):
     from loadsmith.operators.changes import update_as_insert, update_else_insert
     target = spark.createDataFrame([(1, "a")], "key long, value string")

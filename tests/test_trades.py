@@ -126,9 +126,8 @@ def test_next_contracts_edge_cases(spark, tmp_path):
 
 
 def test_per_row_subquery_agrees(spark):
-    from loadsmith.operators.lookups import query_per_row
     from loadsmith.sources.tables import register_tables
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     register_tables(spark, root, ["trades", "contracts"])
-    per_row = query_per_row(spark, t.TRADE_CONTRACT_PER_ROW_SPARK_SQL, {"k": 3})
+    per_row = spark.sql(t.TRADE_CONTRACT_PER_ROW_SPARK_SQL, args={"k": 3})
     assert sorted(map(tuple, per_row.collect())) == sorted(map(tuple, t.trade_contract_lateral(spark, root).collect()))
