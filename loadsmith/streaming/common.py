@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import append_rows, new_attempt, path_exists, write_table
+from ..sources.sinks import append_rows, new_attempt, path_exists, rebalanced, write_table
 from ..sources.tables import SCHEMAS
 
 
+# Files a micro-batch takes at most, so that the first one isn't the whole history.
+MAX_FILES = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = MAX_FILES) -> DataFrame:
     """Stream the parquet files of table ``name`` arriving in ``folder``, with its declared schema.
 
     The table may be one file, a folder of part files, or several of either
     whose names go on with a digit, ``-`` or ``_`` and a digit after the table's name.
+    A micro-batch takes at most ``max_files`` files (None: all that have arrived).
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
@@ -151,11 +157,22 @@ class BucketedTable:
             out = out.unionByName(p)
         return out
 
+    def put(self, rows: DataFrame, epoch: int) -> None:
+        """Add ``rows``, each in place of the stored row of its key (NULL is a key too)."""
+        rows = self.bucket_of(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = rows.select("bucket").distinct()
+            current, keys = self.current(before=epoch, buckets=touched), rows.select(F.col(self.key).alias("_put"))
+            kept = current.join(keys, current[self.key].eqNullSafe(keys["_put"]), "left_anti")
+            self.commit(kept.unionByName(rows.select(*self.schema.fieldNames())), touched, epoch)
+        finally:
+            rows.unpersist()
+
     def commit(self, rows: DataFrame, touched: DataFrame, epoch: int) -> None:
         """Write the full new content of the ``touched`` buckets, then record them."""
         attempt = new_attempt()
         bucketed = self.bucket_of(rows).select(*self.schema.fieldNames(), "bucket")
-        write_table(bucketed.repartition("bucket"), f"{self.path}/versions/epoch={epoch}/attempt={attempt}",
+        write_table(rebalanced(bucketed, "bucket"), f"{self.path}/versions/epoch={epoch}/attempt={attempt}",
                     partition_by=["bucket"])
         log = touched.select(F.lit(epoch).cast("long").alias("epoch"), F.lit(attempt).alias("attempt"),
                              F.col("bucket").cast("int"))

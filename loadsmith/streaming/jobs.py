@@ -4,7 +4,7 @@ folder, so running it again after a stop resumes without loss or repeats."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +17,11 @@ from ..plans.trades import LAST_TRADE_PRODUCT_TYPES, LAST_TRADE_QUANTITIES, LAST
 from ..session import new_location
 from ..sources.sinks import append_rows, new_attempt, path_exists, write_table
 from ..sources.tables import SCHEMAS, read_table
-from .common import BucketedTable, CommitLog, VersionedTable, read_committed, run_available, stream_table
+from .common import MAX_FILES, BucketedTable, CommitLog, VersionedTable, read_committed, run_available, stream_table
 
 
 def feed_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
-                       source: str | None = None) -> DataFrame:
+                       source: str | None = None, max_files: int | None = MAX_FILES) -> DataFrame:
     """Validate feed rows as they arrive; append clean rows and failing rows per micro-batch.
 
     Each micro-batch writes its own partition of the clean table and of the
@@ -42,7 +42,7 @@ def feed_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
             checked.unpersist()
         log.record(epoch, attempt)
 
-    stream = stream_table(spark, source or root, "trade_feed")
+    stream = stream_table(spark, source or root, "trade_feed", max_files=max_files)
     run_available(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
     return read_committed(spark, f"{out}/clean", log, CLEAN_SCHEMA)
 
@@ -53,16 +53,16 @@ def feed_stream_errors(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_last_trade_per_code(spark: SparkSession, root: str, out: str | None = None,
-                               source: str | None = None) -> DataFrame:
+                               source: str | None = None, max_files: int | None = MAX_FILES) -> DataFrame:
     """Keep the last qualifying trade per code while trades stream in, in any order.
 
     The per-code maximum lives in the streaming state store (checkpointed); each
-    micro-batch publishes the whole table as a new version.
+    micro-batch rewrites only the buckets of the codes whose last trade changed.
     """
     out = out or new_location(spark, "streams", "last_trade_per_code")
-    table = VersionedTable(spark, f"{out}/table", LAST_TRADE_SCHEMA,
-                           lambda: spark.createDataFrame([], LAST_TRADE_SCHEMA))
-    trades = stream_table(spark, source or root, "trades")
+    table = BucketedTable(spark, f"{out}/table", LAST_TRADE_SCHEMA, "sor_trans_code",
+                          lambda: spark.createDataFrame([], LAST_TRADE_SCHEMA))
+    trades = stream_table(spark, source or root, "trades", max_files=max_files)
     keep = (F.col("product_type").isin(*LAST_TRADE_PRODUCT_TYPES)
             & F.col("trade_qty").isin(*LAST_TRADE_QUANTITIES))
     latest = (trades.where(keep).groupBy("sor_trans_code")
@@ -71,16 +71,13 @@ def stream_last_trade_per_code(spark: SparkSession, root: str, out: str | None =
                       F.to_date("t.trade_time").alias("trade_day"), F.col("t.trade_price").alias("trade_price"),
                       F.col("t.trans_netamount").alias("trans_netamount")))
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        table.commit(batch, epoch)
-
-    run_available(latest.writeStream.outputMode("complete").foreachBatch(sink)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(table.put)
                   .option("checkpointLocation", f"{out}/_checkpoint"))
-    return table.latest()
+    return table.current()
 
 
 def stream_position_upserts(spark: SparkSession, root: str, out: str | None = None,
-                            source: str | None = None, buckets: int = 64) -> DataFrame:
+                            source: str | None = None, buckets: int = 64, max_files: int | None = MAX_FILES) -> DataFrame:
     """Merge the position change stream into the positions table, batch by batch.
 
     Per key the batch's last valid change wins: a delete removes the row;
@@ -92,17 +89,18 @@ def stream_position_upserts(spark: SparkSession, root: str, out: str | None = No
     out = out or new_location(spark, "streams", "position_upserts")
     table = BucketedTable(spark, f"{out}/table", POSITIONS_SCHEMA, "position_id",
                           lambda: read_table(spark, root, "positions"), buckets)
+    rejects = CommitLog(spark, f"{out}/rejected_commits")
     attributes = [c for c in POSITIONS_SCHEMA.fieldNames() if c != "position_id" and c not in CHANGE_VALUES]
 
     def sink(batch: DataFrame, epoch: int) -> None:
         forwarded, rejected = split_rejects(batch)
-        write_table(rejected, f"{out}/rejected/epoch={epoch}/attempt={new_attempt()}")
-        last = F.max(F.struct("change_seq", "op", *CHANGE_VALUES))
-        w = Window.partitionBy("position_id")
-        per_key = (forwarded.withColumn("_last_seq", F.max("change_seq").over(w))
-                   .groupBy("position_id").agg(
-                       last.alias("c"),
-                       F.count_if((F.col("op") == 2) & (F.col("change_seq") < F.col("_last_seq"))).alias("_deletes")))
+        attempt = new_attempt()
+        write_table(rejected, f"{out}/rejected/epoch={epoch}/attempt={attempt}")
+        rejects.record(epoch, attempt)
+        # Deletes only matter for keys whose last change is another one: then all of them came earlier.
+        per_key = forwarded.groupBy("position_id").agg(
+            F.max(F.struct("change_seq", "op", *CHANGE_VALUES)).alias("c"),
+            F.count_if(F.col("op") == 2).alias("_deletes"))
         per_key = table.bucket_of(per_key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = per_key.select("bucket").distinct()
@@ -117,25 +115,34 @@ def stream_position_upserts(spark: SparkSession, root: str, out: str | None = No
         finally:
             per_key.unpersist()
 
-    changes = stream_table(spark, source or root, "position_changes")
+    changes = stream_table(spark, source or root, "position_changes", max_files=max_files)
     run_available(changes.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
     return table.current()
 
 
+def stream_rejected_changes(spark: SparkSession, out: str) -> DataFrame:
+    """The changes that ``stream_position_upserts`` rejected into ``out``, each once."""
+    return read_committed(spark, f"{out}/rejected", CommitLog(spark, f"{out}/rejected_commits"),
+                          SCHEMAS["position_changes"])
+
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("trans_code", T.StringType()), T.StructField("hour_start", T.TimestampNTZType()),
     T.StructField("hour_end", T.TimestampNTZType()), T.StructField("feed_rows", T.LongType())])
 
 
 def feed_volume_by_hour_stream(spark: SparkSession, root: str, out: str | None = None,
-                               source: str | None = None, delay: str = "2 hours") -> DataFrame:
+                               source: str | None = None, delay: str = "2 hours",
+                               max_files: int | None = None) -> DataFrame:
     """Feed rows per trade code and arrival hour; an hour is final once the watermark passes it.
 
     Rows arriving later than ``delay`` behind the newest arrival are dropped; the
-    file sink appends only closed hours, exactly once.
+    file sink appends only closed hours, exactly once.  By default a micro-batch
+    takes all files that have arrived, as the order of files would otherwise
+    decide which rows of a backlog are late.
     """
     out = out or new_location(spark, "streams", "feed_volume_by_hour")
-    feed = stream_table(spark, source or root, "trade_feed")
+    feed = stream_table(spark, source or root, "trade_feed", max_files=max_files)
     counts = (feed.withColumn("arrived", F.col("received_at").cast("timestamp"))
               .withWatermark("arrived", delay)
               .groupBy(F.window("arrived", "1 hour"), "trans_code").agg(F.count(F.lit(1)).alias("feed_rows"))
@@ -151,7 +158,7 @@ COUNTERPARTY_PROGRESS = T.StructType([T.StructField("epoch", T.LongType()),
 
 
 def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None = None,
-                              source: str | None = None) -> DataFrame:
+                              source: str | None = None, max_files: int | None = MAX_FILES) -> DataFrame:
     """Apply counterparty snapshot rows to the dimension load by load as they stream in.
 
     Arriving rows are staged.  A load is complete once rows of a later
@@ -160,7 +167,8 @@ def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None =
     snapshots, which close every open version) and commits the dimension.
     The result is the committed dimension with the loads still open (the
     newest ones) applied on top, so it equals applying every load seen so far;
-    rows of a load arriving after a later load has been applied are too late.
+    rows of a load arriving after it has been applied are too late: they are
+    not applied but reported by ``late_counterparty_rows``.
     """
     out = out or new_location(spark, "streams", "counterparty_loads")
     table = VersionedTable(spark, f"{out}/table", DIMENSION_SCHEMA,
@@ -182,11 +190,13 @@ def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None =
 
     def sink(batch: DataFrame, epoch: int) -> None:
         attempt = new_attempt()
+        done = _applied_until(spark, out, epoch)
+        applied = calendar.where(F.col("load_ts") <= F.lit(done)).select("load_id")
         write_table(batch, f"{out}/staged/epoch={epoch}/attempt={attempt}")
+        write_table(batch.join(applied, "load_id", "left_semi"), f"{out}/late/epoch={epoch}/attempt={attempt}")
         staged_log.record(epoch, attempt)
         rows = staged()
         newest = rows.join(calendar, "load_id").agg(F.max("load_ts")).first()[0]
-        done = _applied_until(spark, out, epoch)
         complete = calendar.where(F.col("load_ts") < F.lit(newest)) if newest is not None else None
         if complete is None:
             return
@@ -200,7 +210,7 @@ def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None =
         table.commit(state, epoch)
         append_rows(spark.createDataFrame([(epoch, loads[-1].load_ts)], COUNTERPARTY_PROGRESS), f"{out}/progress")
 
-    snapshots = stream_table(spark, source or root, "cpty_snapshot")
+    snapshots = stream_table(spark, source or root, "cpty_snapshot", max_files=max_files)
     run_available(snapshots.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
     rows = staged()
     newest = rows.join(calendar, "load_id").agg(F.max("load_ts")).first()[0]
@@ -213,6 +223,11 @@ def stream_counterparty_loads(spark: SparkSession, root: str, out: str | None =
     return apply_loads(table.latest(), rows, open_loads.orderBy("load_ts").collect(), f"{out}/view/{new_attempt()}")
 
 
+def late_counterparty_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Snapshot rows that reached ``stream_counterparty_loads`` after their load had been applied."""
+    return read_committed(spark, f"{out}/late", CommitLog(spark, f"{out}/staged_commits"), SCHEMAS["cpty_snapshot"])
+
+
 def _applied_until(spark: SparkSession, out: str, epoch: int | None):
     if not path_exists(spark, f"{out}/progress"):
         return None

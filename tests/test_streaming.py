@@ -144,3 +144,27 @@ def test_counterparty_stream_with_loads_split_across_batches(spark, sf001, tmp_p
             s.stream_counterparty_loads(spark, sf001, out=out, source=source)
     streamed = s.stream_counterparty_loads(spark, sf001, out=out, source=source)
     assert _rows(streamed) == _rows(d.counterparty_dimension_replay(spark, sf001))
+
+
+def test_late_snapshot_rows_are_reported(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(source)
+    table = pq.read_table(f"{sf001}/cpty_snapshot.parquet")
+    calendar = pq.read_table(f"{sf001}/load_calendar.parquet").sort_by("load_ts").column("load_id").to_pylist()
+    filled = [x for x in calendar if x in set(table.column("load_id").to_pylist())]
+    first = table.filter(pc.equal(table.column("load_id"), filled[0]))
+    pq.write_table(first.slice(0, 5), os.path.join(source, "cpty_snapshot-000.parquet"))
+    pq.write_table(table.filter(pc.equal(table.column("load_id"), filled[1])), os.path.join(source, "cpty_snapshot-001.parquet"))
+    before = _rows(s.stream_counterparty_loads(spark, sf001, out=out, source=source))
+    assert s.late_counterparty_rows(spark, out).count() == 0
+    pq.write_table(first.slice(5), os.path.join(source, "cpty_snapshot-002.parquet"))
+    assert _rows(s.stream_counterparty_loads(spark, sf001, out=out, source=source)) == before
+    assert s.late_counterparty_rows(spark, out).count() == first.num_rows - 5
+
+
+def test_rejected_changes_are_logged_once(spark, sf001, tmp_path):
+    s.stream_position_upserts(spark, sf001, out=str(tmp_path))
+    s.stream_position_upserts(spark, sf001, out=str(tmp_path))
+    rejected = duck(sf001).execute("SELECT count(*) FROM position_changes WHERE op IS NULL OR op NOT IN (0, 1, 2)").fetchone()[0]
+    assert s.stream_rejected_changes(spark, str(tmp_path)).count() == rejected
