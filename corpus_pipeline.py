@@ -35,7 +35,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens in training sequences, one row per piece."""
+    """The documents' token ids in training sequences, one row per piece."""
     return packing.pack(docs, packing.default_vocabulary())
 
 

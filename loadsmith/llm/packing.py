@@ -117,7 +117,7 @@ class Packer:
             take = min(len(ids), length - offset)
             if take < len(ids):
                 self.open.insert(0, (doc_id, start + take, ids[take:], total))
-            yield doc_id, start, take, zlib.crc32(ids[:take].astype("<u4").tobytes()), total, self.sequence, offset
+            yield doc_id, start, ids[:take], total, self.sequence, offset
             offset += take
         self.fill -= length
         self.sequence += 1
@@ -128,18 +128,21 @@ class Packer:
 
 
 def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-         length: int = 1024) -> DataFrame:
+         length: int = 1024, digests_only: bool = False) -> DataFrame:
     """Pack all documents into sequences of ``length`` ids or, at the end of a partition, a power of two.
 
     A document is its token ids and an end id, so an empty or NULL text is one
     id.  One row per piece: the id column, ``start`` (the document's ids before
-    the piece), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
-    ``offset`` in the sequence.  Every id lies in exactly one piece; rows that
-    repeat a document are packed each.  An empty table gives no rows.
+    the piece), ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit
+    numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and the
+    token ``ids`` themselves, which ``digests_only`` leaves out.  Every id lies
+    in exactly one piece; rows that repeat a document are packed each.  An empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
     kind = docs.schema[id_col].dataType.simpleString()
+    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(ranks.value)
@@ -154,11 +157,16 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 36, length)
-        kinds = [None, *[pa.int64()] * 6]
 
         def batch_of(pieces: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t or id_type) for c, t in zip(zip(*pieces), kinds)],
-                                              ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            doc_ids, starts, ids, *places = zip(*pieces)
+            sizes, whole = [len(x) for x in ids], np.concatenate(ids).astype("<i4")
+            ends = np.cumsum([0, *sizes])
+            digests = [zlib.crc32(whole[a:b]) for a, b in zip(ends, ends[1:])]
+            columns = [pa.array(doc_ids, id_type), *(pa.array(c, pa.int64()) for c in (starts, sizes, digests, *places))]
+            if not digests_only:
+                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(whole)))
+            return pa.RecordBatch.from_arrays(columns, names[:len(columns)])
 
         id_type = None
         for batch in batches:
@@ -174,13 +182,13 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     tokens = stored(source.mapInArrow(tokenise, f"row bigint, id {kind}, place bigint, ids binary"), "document_tokens")
     # The row number splits equal places, so copies of one text can't fill a partition.
     ordered = tokens.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("id", "ids")
-    shape = f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    shape = f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint" + ("" if digests_only else ", ids array<int>")
     return ordered.mapInArrow(cut, shape).withColumnRenamed("id", id_col)
 
 
 def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Pack all documents of a folder into sequences of at most 1024 ids."""
-    return pack(documents(spark, folder), vocabulary or default_vocabulary())
+    """Places and digests of all documents of a folder in sequences of at most 1024 ids."""
+    return pack(documents(spark, folder), vocabulary or default_vocabulary(), digests_only=True)
 
 
 def default_vocabulary() -> str:

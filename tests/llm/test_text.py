@@ -75,6 +75,7 @@ def test_packing(spark, rows):
         for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start):
             assert (p.start, p.doc_tokens) == (at, len(ids) // 4)
             assert p.ids_crc32 == zlib.crc32(ids[4 * at:4 * (at + p.length)])
+            assert p.ids == np.frombuffer(ids[4 * at:4 * (at + p.length)], "<u4").tolist()
             at += p.length
         assert at == len(ids) // 4
     by = collections.defaultdict(list)
