@@ -24,7 +24,7 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "una"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"],
 }
-ANY = ""  # the reference of texts in other languages or without one
+ANY = ""  # stands for other languages and for none
 LISTED = sorted({w for words in COMMON_WORDS.values() for w in words})
 # Character classes beside white space; what is left over is lower-case and caseless letters.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "mark": r"[.,;:!?'\"()\-]", "symbol": r"[^\p{L}\p{N}\p{M}.,;:!?'\"()\-]"}
@@ -116,33 +116,46 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def judge(measured: DataFrame, references: References, min_words: int = 50, max_repeated: float = 0.5,
-          max_divergence: float = 0.22) -> DataFrame:
+          max_divergence: float = 0.22, max_foreign: float = 0.3) -> DataFrame:
     """Add ``_base_failed``, ``_divergence`` and ``_kept`` to measured texts.
 
     ``_base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated`` of them in repeated 3-word windows.  ``_divergence``: mean
     Jensen-Shannon distance of the two histograms from the language's
     reference; zero below ``min_words``, where a histogram says nothing.
+    Without a supported language it is the distance from the nearest reference,
+    and if the common words are further than ``max_foreign`` from every
+    language's, the text is in another one and only its characters count.
     ``_kept``: base not failed and a divergence of at most ``max_divergence``.
     """
-    def reference(k: int) -> Column:
-        best = F.array(*map(F.lit, references[ANY][k]))
-        for lang in sorted(set(references) - {ANY}):
-            best = F.when(F.col("_lang") == lang, F.array(*map(F.lit, references[lang][k]))).otherwise(best)
-        return best
+    def histogram(values: list[float]) -> Column:
+        return F.array(*map(F.lit, values))
+
+    def apart(lang: str) -> Column:
+        chars, common = references[lang]
+        return F.struct(js_distance(F.col("_chars"), histogram(chars)).alias("chars"),
+                        js_distance(F.col("_common"), histogram(common)).alias("common"))
+
+    def nearest(distances: Column) -> Column:
+        fitting = F.filter(distances, lambda d: d.common <= max_foreign)
+        return F.coalesce(F.array_min(F.transform(fitting, lambda d: (d.chars + d.common) / 2)),
+                          F.array_min(F.transform(distances, lambda d: d.chars)))
 
     few = F.col("_n_words") < min_words
-    apart = (js_distance(F.col("_chars"), reference(0)) + js_distance(F.col("_common"), reference(1))) / 2 if references else F.lit(0.0)
+    known = sorted(set(references) - {ANY})
+    divergence = let(F.array(*map(apart, known or references)), nearest) if references else F.lit(0.0)
+    for lang in known:
+        divergence = F.when(F.col("_lang") == lang, let(apart(lang), lambda d: (d.chars + d.common) / 2)).otherwise(divergence)
     return (measured.withColumns({"_base_failed": few | (F.col("_repeat_words") > max_repeated * F.col("_n_words")),
-                                  "_divergence": F.when(few, 0.0).otherwise(apart)})
+                                  "_divergence": F.when(few, 0.0).otherwise(divergence)})
             .withColumn("_kept", ~F.col("_base_failed") & (F.col("_divergence") <= max_divergence)))
 
 
 def rate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts and verdict of every document, one row per input row.
 
-    NULL texts count as empty and fail; a NULL or unknown language is compared
-    with all texts together.  An empty table gives no rows.  The texts are read
+    NULL texts count as empty and fail; a text with a NULL or unknown language
+    is compared with every language.  An empty table gives no rows.  The texts are read
     once: their counts are stored and serve both the references and the verdicts.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))

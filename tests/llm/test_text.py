@@ -55,6 +55,19 @@ def test_keep_good_returns_whole_rows(spark, rows):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_good_texts_without_a_supported_language_stay(spark):
+    rng = random.Random(8)
+    common = quality_rules.COMMON_WORDS | {"it": ["di", "che", "il", "per", "non", "sono", "della", "alla", "nel", "gli"]}
+    other = {lang: ["".join(rng.choice("etaoinrs") for _ in range(6)) for _ in range(60)] for lang in common}
+    text = lambda lang: " ".join(rng.choice(common[lang] if rng.random() < 0.5 else other[lang]) for _ in range(150)) + "."
+    known = [(text(lang), lang) for lang, n in (("en", 60), ("de", 10), ("es", 10), ("fr", 10)) for _ in range(n)]
+    unknown = [(text(lang), given) for lang in common for given in (None, "it") for _ in range(3)]
+    symbols = [(" ".join(w + "$$$" for w in text("de").split()), None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(known + unknown + symbols)], "doc_id long, text string, lang string")
+    dropped = {r.doc_id for r in quality_rules.rate(docs).where("not kept").collect()}
+    assert dropped == {len(known + unknown)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
 def test_encoder_equals_the_tokenizer(name):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name))
