@@ -1,6 +1,7 @@
 """Secret scans: candidate strings judged by a random forest.
 
-Candidates are long unbroken strings with digits.  A random forest decides
+Candidates are long unbroken strings with digits, every value assigned after a
+word like "password", and user names and passwords in URLs.  A random forest decides
 from the string's length, its changes between letters, digits and capitals,
 how much of it is made of ordinary words, whether it looks like a path, and
 the words next to it, whether a candidate is a secret or a false alarm.  The
@@ -18,16 +19,30 @@ from pyspark.sql import functions as F
 
 from .common import documents, free_name, numbered
 
+RUN = "A-Za-z0-9+/_.~-"
 # A run of characters that keys, tokens and passwords are made of, with a digit near its start or all in capitals.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_.~-])(?:(?=[A-Za-z+/_.~-]{0,60}[0-9])[A-Za-z0-9+/_.~-]{12,}"
-             r"|[A-Z]{16,}(?![A-Za-z0-9+/_.~-]))")
+LONG = rf"(?<![{RUN}])(?:(?=[A-Za-z+/_.~-]{{0,60}}[0-9])[{RUN}]{{12,}}|[A-Z]{{16,}}(?![{RUN}]))"
+# A name with a credential word in it, and all up to its value: an equals sign or colon, an opening quote, a scheme.
+NAME = (rf"(?<![{RUN}])[{RUN}]*?(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth)"
+        rf"[{RUN}]{{0,40}}\\?[\"'`]?[ \t]{{0,8}}(?::=|=>|==?|:)[ \t]{{0,8}}\\?[\"'`]?(?:(?i:bearer|basic)[ \t]{{1,8}})?")
+# A quoted value ends at its closing quote, another one at white space or the punctuation before it.
+VALUE = (r"(?:(?<=\\[\"'])[^\"'\\\r\n]+(?=\\)|(?<=\")[^\"\\\r\n]*(?:\\.[^\"\\\r\n]*){0,50}(?<!\")(?=\")"
+         r"|(?<=')[^'\\\r\n]*(?:\\.[^'\\\r\n]*){0,50}(?<!')(?=')|(?![\"'`])\S*[^\s,;.)\]}>\"'`])")
+URL_USER = r"[^\s/:@\"'<>]+(?=(?::[^\s/\"'<>]*)?@)"
+URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@\"'<>]{0,80}:)[^\s/\"'<>]+(?=@)"
+# Groups 1 and 3 come before a candidate, the others are candidates.
+CANDIDATE = f"({NAME})({VALUE})|(://)({URL_USER})|({URL_PASSWORD})|({LONG})"
 ASKS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|credential|auth\w*|private[_-]?key|bearer)"
 HARMLESS = r"(?i)(commit|sha\d*|md5|checksum|digest|revision|build|uuid|guid|order|invoice|isbn|phone|version|file|page|id)"
+# What stands where a password would: nothing yet, a variable, a type or a remark.
+PLACEHOLDER = (r"(?i)^(?:[$%<{\[(].*|[*x.#_-]+|none|null|nil|true|false|undefined|string|str|text|int\w*|bool\w*|required|optional|hidden|empty"
+               r"|your\W?\w*|(?:os|process|self|this|config|settings|env|request|args)[.\[(].*|\w+\(.*)$")
 MASK = "[SECRET]"
+SHORT = 12  # shorter secrets are masked elsewhere only where they stand alone
 # Common letter groups of ordinary words; strings made of them are names, not keys.
 SYLLABLES = r"(?i)(tion|ment|ing|the|and|ent|ion|ver|ter|der|con|par|est|ist|ung|ich|ado|ble|age|ure|ate|ers|all|for|dat|tab|fil|doc|img|page|html|index|report|version|user|name)"
 FEATURES = ["chars", "digit_share", "letter_digit", "case_changes", "distinct_share", "word_share", "path_marks",
-            "asked_for", "harmless_near", "assigned", "upper_share"]
+            "asked_for", "harmless_near", "assigned", "upper_share", "symbols", "tight", "plain_word", "placeholder", "url_user", "url_password"]
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,7 +55,7 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     mark = "\u0001"
     text = F.translate(F.col(text_col), mark, " ")
     # Each part but the last ends with a candidate: the text is cut behind every one.
-    parts = F.split(F.regexp_replace(text, f"({CANDIDATE})", f"{mark}$1{mark}"), mark)
+    parts = F.split(F.regexp_replace(text, CANDIDATE, f"$1$3{mark}$2$4$5$6{mark}"), mark)
     rows = docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col), parts.alias("_parts"))
     ends = F.aggregate("_parts", F.array(F.lit(0)), lambda out, p: F.concat(out, F.array(F.element_at(out, -1) + F.length(p))))
     odd = F.filter(F.transform("_parts", lambda p, i: F.struct(i.alias("i"), p.alias("found"))), lambda x: x.i % 2 == 1)
@@ -66,16 +81,20 @@ def with_features(found: DataFrame) -> DataFrame:
         "asked_for": F.right("before", F.lit(24)).rlike(ASKS).cast("int"), "harmless_near": near.rlike(HARMLESS).cast("int"),
         "upper_share": count(r"[A-Z]") / size,
         "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("int"),
+        "symbols": count(r"[^A-Za-z0-9+/_.~\s-]"), "tight": F.col("before").rlike(r"(=\s*|[\"'])$").cast("int"),
+        "plain_word": text.rlike(r"^\p{L}?\p{Ll}*$").cast("int"), "placeholder": text.rlike(PLACEHOLDER).cast("int"),
+        "url_user": F.col("before").rlike("://$").cast("int"), "url_password": F.col("before").rlike(r"://[^\s/:@]*:$").cast("int"),
     }
     return found.withColumns({name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()})
 
 
-def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def made_up_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     """Labelled findings to train from where no reviewed ones exist; all strings are made up from hashes.
 
-    Half are keys, tokens and passwords of usual forms, half are strings that
-    scanners often mistake for them: checksums, identifiers, paths, versions,
-    numbers and names with digits.
+    Some are keys, tokens and passwords of usual forms, also short ones and ones
+    with symbols, the others are strings that scanners often mistake for them:
+    checksums, identifiers, paths, versions, numbers, names with digits, and
+    words and placeholders where a password could stand.
     """
     h = lambda k: F.sha2(F.concat(F.col("id").cast("string"), F.lit(f"/{k}")), 256)
     pick = lambda k, *options: F.get(F.array(*[F.lit(o) for o in options]), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(len(options))).cast("int"))
@@ -96,14 +115,28 @@ def made_up_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
                           pick(14, ".example.com", ".example.org", ".example.net")), ("jo.doe@", "ann7@", "write to x.y.42@", "http://")),
                 (F.concat_ws(".", *[F.conv(F.substring(h(15), 1 + 2 * k, 2), 16, 10) for k in range(4)]), ("", "address ", "from "))]
     harmless.append((F.upper(F.concat(*[pick(50 + k, "tion", "heit", "ment", "er", "the", "ando", "sch", "eau") for k in range(5)])), ("", "THE!! ", "DER!! ")))
+    word = pick(60, "summer", "hunter", "monkey", "dragon", "winter", "letme", "falcon", "orange", "secure", "admin")
+    digits = lambda k, n: F.substring(F.conv(F.substring(h(k), 1, 12), 16, 10), 2, n)
+    letters = F.translate(b64, "0123456789", "kQvZpWmXtR")
+    symbols = F.translate(F.left(b64, F.lit(15)), "aeimquyCGKOSW", "#$!&%*@^(?+;,")
+    asks = ("password=", "pwd: ", "db_password = \"", "passwd='", "token=", "secret: ", "\"password\": \"", "api_key=")
+    secrets += [(F.concat(word, digits(61, 1)), asks), (F.concat(F.initcap(word), digits(62, 4), pick(63, "!", "", "?", "#", "$")), asks),
+                (symbols, asks), (F.left(letters, F.lit(26)), asks), (F.left(b64, F.lit(9)), asks), (word, ("password=", "passwd='", "db_password = \"", "pwd=")),
+                (F.concat(F.left(b64, F.lit(8)), pick(64, "", "!", "$")), ("postgres://app:", "https://jo:", "amqp://user:", "mysql://root:")),
+                (F.concat(word, digits(65, 2)), ("postgres://app:", "ftp://jo:", "redis://:", "mysql://root:")),
+                (F.concat(pick(66, "ghp_", "x"), F.left(b64, F.lit(30))), ("https://", "git+https://"))]
+    prose = pick(70, "the", "a", "required", "your", "is", "never", "ein", "das", "une", "los", "must", "word", "expired", "unknown", "and", "changed")
+    blank = pick(71, "${DB_PASSWORD}", "None", "null", "********", "<password>", "string", "os.environ[\"PW\"]", "{{ token }}", "true", "getToken()", "xxxx", "your-password")
+    harmless += [(prose, ("password: ", "token: ", "secret: ", "Auth: ", "passwords: ")), (F.initcap(prose), ("password: ", "token: ", "secret: ")),
+                 (blank, asks), (pick(72, "git", "user", "app", "admin", "root", "jo", "postgres", "www-data"), ("ssh://", "https://", "postgres://", "ftp://"))]
     kinds = [F.struct(found.alias("found"), pick(20 + k, *before).alias("before"), F.lit(k < len(secrets)).cast("int").alias("label"))
              for k, (found, before) in enumerate(secrets + harmless)]
     return (spark.range(rows).select(F.get(F.array(*kinds), (F.col("id") % len(kinds)).cast("int")).alias("x"), "id")
-            .select("x.found", F.concat(pick(40, "one of the ", "und die ", "pour les ", "por el ", "it was. "), F.col("x.before")).alias("before"),
+            .select("x.found", F.concat(pick(40, "one of the ", "said the ", "und die ", "pour les ", "por el ", "it was. "), F.col("x.before")).alias("before"),
                     pick(41, "!! OF", " and more", "\"", " of the", ".", " en la").alias("after"), "x.label"))
 
 
-def train(labelled: DataFrame, trees: int = 20, depth: int = 7, seed: int = 7) -> RandomForestClassificationModel:
+def train(labelled: DataFrame, trees: int = 30, depth: int = 9, seed: int = 7) -> RandomForestClassificationModel:
     """A forest from labelled findings: rows of ``found``, ``before``, ``after`` and ``label`` (1: a secret)."""
     table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(labelled))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label").fit(table.select("features", "label"))
@@ -135,6 +168,8 @@ def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None
     longest_first = F.transform(F.sort_array(F.collect_set(F.struct(F.length("found").alias("n"), "found")), asc=False), lambda x: x.found)
     known = free_name(table, "_secrets")
     secrets = judge(findings(table, row, text_col), forest).where("is_secret").groupBy(row).agg(longest_first.alias(known))
-    masked = F.aggregate(known, F.col(text_col), lambda text, one: F.replace(text, one, F.lit(MASK)))
+    alone = lambda one: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(one, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    masked = F.aggregate(known, F.col(text_col), lambda text, one: F.when(F.length(one) >= SHORT, F.replace(text, one, F.lit(MASK)))
+                         .otherwise(F.regexp_replace(text, alone(one), F.lit(MASK))))
     cleaned = table.join(secrets, row, "left").withColumn(text_col, F.coalesce(masked, F.col(text_col)))
     return docs.where(~suspect).unionByName(cleaned.select(*docs.columns))

@@ -163,3 +163,16 @@ def test_secret_scan(spark):
     masked = {r.doc_id: r for r in secret_scan.mask_secrets(docs, forest).collect()}
     assert key not in masked[1].text and token not in masked[1].text and masked[1].text.count("[SECRET]") == 3
     assert masked[2].text is None and masked[3].text == "" and masked[4] == (4, "plain words", "y")
+
+
+def test_short_and_symbol_secrets_are_masked(spark):
+    # Credentials made up for this test.
+    secret = {"password=Summer2024!": "Summer2024!", "pwd: hunter2": "hunter2", 'db_password = "Xk9#mQ2$vL7!pR4&"': "Xk9#mQ2$vL7!pR4&",
+              "postgres://app:s3cr3tPw@db/x": "s3cr3tPw", "token=abcdefQWERTYuiopASDFgh": "abcdefQWERTYuiopASDFgh",
+              "my_access_token_1='aB3 dE5$'": "aB3 dE5$", '{"password":"q7Rt!","user":"x"}': "q7Rt!", "Authorization: Bearer abcdefQWERTYuiopASDFgh": "abcdefQWERTYuiopASDFgh"}
+    plain = ["the password: required for all", "password=${DB_PASSWORD}", "ssh://git@example.org/x", 'password=""', "a token: the smallest unit"]
+    docs = spark.createDataFrame([(i, f"set {t} here") for i, t in enumerate([*secret, *plain])], "doc_id long, text string")
+    found = {(r.doc_id, r.found) for r in secret_scan.findings(docs).collect()}
+    assert found >= {(i, value) for i, value in enumerate(secret.values())}
+    masked = [r.text for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == [*(f"set {t.replace(value, '[SECRET]')} here" for t, value in secret.items()), *(f"set {t} here" for t in plain)]
