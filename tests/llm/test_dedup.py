@@ -99,13 +99,35 @@ def edits(a: str, b: str) -> int:
 def test_fuzzy_lines(spark):
     long = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(120))
     docs = [(2, f"One line\n{long}\n\nOne   LINE"), (1, f"{long.replace('wordca', 'wordxx')}\nother"), (3, None), (4, "")]
-    got = {(r.doc_id, r.line_no): r for r in line_dedup.fuzzy_lines(spark.createDataFrame(docs, "doc_id long, text string"), max_bits=6).collect()}
+    got = {(r.doc_id, r.line_no): r for r in line_dedup.fuzzy_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert sorted(got) == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 3)]
     assert got[2, 0].group_id == got[2, 3].group_id and got[2, 0].kept and not got[2, 3].kept
     assert got[1, 0].group_id == got[2, 1].group_id and got[1, 0].kept and not got[2, 1].kept
     assert got[1, 1].group_size == 1 and got[1, 1].kept and edits("one line", "other") > 2
 
 
+def test_fuzzy_lines_are_found_at_any_length(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    pairs = []
+    for n in [5, 10, 20, 30, 50, 100] * 12:
+        words = [word() for _ in range(n)]
+        other = list(words)
+        for at in rng.sample(range(n), max(1, n // 6)):
+            other[at] = word()
+        pairs.append((" ".join(words), " ".join(other)))
+    assert all(edits(a, b) <= len(a) // 5 for a, b in pairs)
+    docs = spark.createDataFrame([(i, "\n".join(pair)) for i, pair in enumerate(pairs)], "doc_id long, text string")
+    sizes = {(r.doc_id, r.line_no): r.group_size for r in line_dedup.fuzzy_lines(docs).collect()}
+    assert len(sizes) == 2 * len(pairs) and set(sizes.values()) == {2}
+
+
+def test_very_long_lines(spark):
+    docs = [(k, " ".join([word] * 33000)) for k, word in enumerate(["one", "two", "six", "ten", "red", "sky"])]
+    rows = line_dedup.fuzzy_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == len(docs) and all(r.group_size == 1 for r in rows)
+
+
 @pytest.mark.parametrize("run", [
     lambda spark, docs: exact_dedup.exact_duplicates(docs, exact_dedup.DigestIndex(spark, new_location(spark, "index"))),
     lambda spark, docs: simhash_dedup.near_duplicates(docs), lambda spark, docs: line_dedup.fuzzy_lines(docs)])
