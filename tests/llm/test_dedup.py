@@ -122,6 +122,15 @@ def test_fuzzy_lines_are_found_at_any_length(spark):
     assert len(sizes) == 2 * len(pairs) and set(sizes.values()) == {2}
 
 
+def test_fuzzy_lines_at_the_limit_and_beside_reordered_ones(spark):
+    words = [f"{a}{b}word" for a in "abcde" for b in "klmno"]
+    line, near = " ".join(words), " ".join([*words[:-1], "other"])
+    lines = ["abcdefghij", "abxdefgyij", "abxdexgyij", line, near, *(" ".join(random.Random(k).sample(words, 25)) for k in range(6))]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in line_dedup.fuzzy_lines(docs).collect()}
+    assert group[0] == group[1] == group[2] and group[3] == group[4] and len(set(group.values())) == 8
+
+
 def test_very_long_lines(spark):
     docs = [(k, " ".join([word] * 33000)) for k, word in enumerate(["one", "two", "six", "ten", "red", "sky"])]
     rows = line_dedup.fuzzy_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
