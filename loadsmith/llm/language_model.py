@@ -3,9 +3,9 @@
 Words and word pairs of the training texts are counted over the whole corpus.
 A pair's or word's count is rounded to a power of two, and the filter holds one
 entry for each power up to it; asking for one power after the other until an
-entry is missing gives the count back.  The filter is broadcast and has a
-fixed largest size: a corpus beyond it makes the filter denser, so that rare
-n-grams are overrated more often, but nothing is left out.
+entry is missing gives the count back.  The filter grows with the corpus, so
+scores are as exact for a large one.  It is broadcast up to a given size; a
+larger one stays in stored slices, which n-grams are sent to.
 
 Counts travel as sorted blocks of hashes, combined within tasks first and then
 by slices of the hash space, so frequent words make no large groups.
@@ -134,8 +134,8 @@ class Filter:
         return np.where(level > 0, (3 * 2.0 ** (level - 1) - 1) / 2, 0.0)
 
 
-def build_filter(counted: DataFrame, max_mb: int = 512) -> Filter:
-    """The filter of stored counts, at most ``max_mb`` large."""
+def slice_size(counted: DataFrame) -> int:
+    """Bits that each slice of the filter of stored counts needs."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield pa.RecordBatch.from_arrays([b.column("slice"), pa.array(
@@ -143,8 +143,11 @@ def build_filter(counted: DataFrame, max_mb: int = 512) -> Filter:
 
     most = counted.select("slice", "counts").mapInArrow(entries, "slice int, n bigint").groupBy("slice").agg(
         F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 1
-    size = min(most * BITS_PER_ENTRY // 64 + 1, max_mb * (1 << 20) // SLICES // 8) * 64
+    return (most * BITS_PER_ENTRY // 64 + 1) * 64
 
+
+def filter_slices(counted: DataFrame, size: int) -> DataFrame:
+    """The filter of stored counts, one row per slice."""
     def fill(table: pa.Table) -> pa.Table:
         bits = np.zeros(size, bool)
         for keys, counts in zip(table["keys"].to_pylist(), table["counts"].to_pylist()):
@@ -158,8 +161,13 @@ def build_filter(counted: DataFrame, max_mb: int = 512) -> Filter:
         return pa.table({"slice": pa.array([table["slice"][0].as_py()], pa.int32()),
                          "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
+    return counted.groupBy("slice").applyInArrow(fill, "slice int, bits binary")
+
+
+def build_filter(counted: DataFrame, size: int) -> Filter:
+    """The whole filter in memory."""
     slices = np.zeros((SLICES, size // 8), np.uint8)
-    for row in counted.groupBy("slice").applyInArrow(fill, "slice int, bits binary").toLocalIterator():
+    for row in filter_slices(counted, size).toLocalIterator():
         slices[row.slice] = np.frombuffer(row.bits, np.uint8)
     return Filter(size, slices)
 
@@ -222,6 +230,76 @@ def joined_base(rows: DataFrame, counted: DataFrame) -> DataFrame:
                                 F.sum(F.col("n") * F.log10(count + 0.5)).alias("logs")))
 
 
+class Answers:
+    """Counts that the filter gave for the n-grams of some texts."""
+
+    def __init__(self, found: list[tuple[bytes, bytes]]):
+        keys, counts = (np.concatenate([np.frombuffer(x[k], t) for x in found]) for k, t in ((0, np.uint64), (1, np.float64)))
+        order = np.argsort(keys)
+        self.table = keys[order], counts[order]
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return looked_up(self.table, keys)
+
+
+def with_answers(rows: DataFrame, slices: DataFrame, size: int, score_part, shape: str) -> DataFrame:
+    """Score stored texts by a filter too large to broadcast.
+
+    The distinct n-grams of every 1000 rows go to the slices they belong to,
+    and their counts come back to the texts.  Sorting puts each slice before its
+    n-grams and the counts before their texts, so both are read as streams.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            chunks = batch.column("chunk").to_numpy()
+            for chunk in np.unique(chunks):
+                texts = [tokens(batch.column("text")[int(i)].as_py(), hasher) for i in np.flatnonzero(chunks == chunk)]
+                keys = np.unique(np.concatenate([[END], *texts, *map(with_history, texts)]).astype(np.uint64))
+                asked = [(s, k) for s, _, k, _ in blocks(0, keys, np.ones(len(keys)))]
+                yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in asked], pa.int32()), pa.array([chunk] * len(asked), pa.int64()),
+                                                  pa.array([k for _, k in asked], pa.binary())], ["slice", "chunk", "data"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, model = -1, None
+        for batch in batches:
+            out = []
+            for part, chunk, data in zip(*(batch.column(c) for c in ("slice", "chunk", "data"))):
+                part, chunk, data = part.as_py(), chunk.as_py(), data.as_py()
+                if chunk < 0:
+                    at, model = part, Filter(size, np.broadcast_to(np.frombuffer(data, np.uint8), (SLICES, size // 8)))
+                else:
+                    keys = np.frombuffer(data, np.uint64)
+                    out.append((chunk, data, (model.counts(keys) if at == part else np.zeros(len(keys))).tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))],
+                                                 ["chunk", "keys", "counts"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, at, found, model = WordHasher(), None, [], None
+        for batch in batches:
+            chunks, is_text = batch.column("chunk").to_numpy(), batch.column("row").is_valid().to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero((chunks[1:] != chunks[:-1]) | (is_text[1:] != is_text[:-1])) + 1), len(chunks)]
+            for a, b in zip(edges, edges[1:]):
+                if a == b:
+                    continue
+                if chunks[a] != at:
+                    at, found, model = chunks[a], [], None
+                part = batch.slice(a, b - a)
+                if is_text[a]:
+                    model = model or Answers(found)
+                    yield score_part(part, model, hasher)
+                else:
+                    found += zip(part.column("keys").to_pylist(), part.column("counts").to_pylist())
+
+    texts = rows.withColumn("chunk", F.floor(F.col("row") / 1000).cast("long"))
+    asked = texts.select("chunk", "text").mapInArrow(ask, "slice int, chunk bigint, data binary")
+    sent = slices.select("slice", F.lit(-1).cast("long").alias("chunk"), F.col("bits").alias("data")).unionByName(asked)
+    counts = sent.repartition("slice").sortWithinPartitions("slice", "chunk").mapInArrow(answer, "chunk bigint, keys binary, counts binary")
+    return (counts.unionByName(texts, allowMissingColumns=True).repartition("chunk")
+            .sortWithinPartitions("chunk", F.col("row").asc_nulls_first()).mapInArrow(finish, shape))
+
+
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", pair_share: float = 0.4,
           max_filter_mb: int = 512, max_table_mb: int = 256) -> DataFrame:
     """Score every text by a model of the texts for which ``training`` holds.
@@ -238,36 +316,44 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     counted = stored(count_ngrams(docs.where(training).select(F.col(text_col).alias("text"))), "ngram_counts")
     total, distinct = totals(counted)
     table, spark = word_table(counted, distinct, max_table_mb), docs.sparkSession
-    sent = spark.sparkContext.broadcast((build_filter(counted, max_filter_mb), table))
+    size = slice_size(counted)
+    fits = size * SLICES <= max_filter_mb << 23
+    sent = spark.sparkContext.broadcast((build_filter(counted, size) if fits else None, table))
     whole = max(total + 0.5 * (distinct + 1), 1.0)
 
+    def score_part(part: pa.RecordBatch, model: Filter | Answers, hasher: WordHasher) -> pa.RecordBatch:
+        exact = sent.value[1]
+        texts = [tokens(t.as_py(), hasher) for t in part.column("text")]
+        starts = np.cumsum([0, *map(len, texts)])[:-1]
+        distinct_words, place = np.unique(np.concatenate(texts), return_inverse=True)
+        rough = model.counts(distinct_words)[place]
+        before = np.concatenate([[0.0], rough[:-1]])
+        before[starts] = model.counts(np.array([END]))[0]
+        both = model.counts(np.concatenate([with_history(t) for t in texts]))
+        share = np.minimum(both / np.maximum(before, 1), 1) * pair_share + (1 - pair_share) * np.minimum((rough + 0.5) / whole, 1)
+        columns = [np.diff(np.append(starts, len(place))), np.add.reduceat(np.log10(share), starts)]
+        if exact is not None:
+            c = looked_up(exact, distinct_words)[place]
+            columns += [np.add.reduceat((c > 0).astype(np.int64), starts), np.add.reduceat(np.log10(c + 0.5), starts)]
+        return pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), *map(pa.array, columns)],
+                                          ["row", "id", "n_tokens", "score", "known", "logs"][:2 + len(columns)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, exact), hasher = sent.value, WordHasher()
+        hasher = WordHasher()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                texts = [tokens(t.as_py(), hasher) for t in part.column("text")]
-                starts = np.cumsum([0, *map(len, texts)])[:-1]
-                distinct_words, place = np.unique(np.concatenate(texts), return_inverse=True)
-                rough = model.counts(distinct_words)[place]
-                before = np.concatenate([[0.0], rough[:-1]])
-                before[starts] = model.counts(np.array([END]))[0]
-                both = model.counts(np.concatenate([with_history(t) for t in texts]))
-                share = np.minimum(both / np.maximum(before, 1), 1) * pair_share + (1 - pair_share) * np.minimum((rough + 0.5) / whole, 1)
-                columns = [np.diff(np.append(starts, len(place))), np.add.reduceat(np.log10(share), starts)]
-                if exact is not None:
-                    c = looked_up(exact, distinct_words)[place]
-                    columns += [np.add.reduceat((c > 0).astype(np.int64), starts), np.add.reduceat(np.log10(c + 0.5), starts)]
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), *map(pa.array, columns)],
-                                                 ["row", "id", "n_tokens", "score", "known", "logs"][:2 + len(columns)])
+                yield score_part(batch.slice(first, 1000), sent.value[0], hasher)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shape = f"row bigint, id {kind}, n_tokens bigint, score double"
-    if table is None:
+    if table is not None:
+        shape += ", known bigint, logs double"
+    if table is None or not fits:
         rows = stored(rows, "scored_texts")
-        scored = rows.mapInArrow(run, shape).join(joined_base(rows, counted), "row")
-    else:
-        scored = rows.mapInArrow(run, shape + ", known bigint, logs double")
+    scored = rows.mapInArrow(run, shape) if fits else with_answers(
+        rows, stored(filter_slices(counted, size), "filter_slices"), size, score_part, shape)
+    if table is None:
+        scored = scored.join(joined_base(rows, counted), "row")
     return scored.select(F.col("id").alias(id_col), "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          (F.col("logs") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), "score")
 

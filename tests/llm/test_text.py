@@ -120,6 +120,13 @@ def test_language_model(spark, rows, table_mb):
         assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(counts[w] > 0 for w in words))
 
 
+def test_filter_in_slices_gives_the_same_scores(spark, rows):
+    docs = spark.createDataFrame(rows, SHAPE)
+    whole, sliced = ({r.doc_id: r for r in language_model.score(docs, F.col("doc_id") % 4 != 1, max_filter_mb=mb).collect()} for mb in (512, 0))
+    assert len(whole) == len(rows) and whole.keys() == sliced.keys()
+    assert all(sliced[i].score == pytest.approx(whole[i].score) and sliced[i].n_known == whole[i].n_known for i in whole)
+
+
 def test_quality_model_learns(spark):
     rng = random.Random(5)
     text = lambda good: " ".join(rng.choice(["fine", "well", "the", "of"] if good else ["bad", "the", "of", "xx##"]) for _ in range(20))
