@@ -50,3 +50,11 @@ def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
 def keep_rows(df: DataFrame, row: str, wanted: DataFrame) -> DataFrame:
     """The rows of a numbered table whose number is in ``wanted`` (one column ``row``), without the number."""
     return df.join(wanted.select(F.col("row").alias(row)), row, "left_semi").drop(row)
+
+
+def sent_if_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcasting if it has at most ``most_rows`` rows.
+
+    Beyond that Spark shuffles both sides of its joins.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

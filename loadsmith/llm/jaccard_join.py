@@ -6,7 +6,7 @@ candidates.  Sets that resemble each other would fill its lists with all their
 pairs, so two kinds of relations are used to skip work:
 
 * Every set joins a *head*, a highly similar set found by equal min-hashes and
-  compared exactly.  An index list holds one block per head, with the ranges of
+  compared exactly, and sets linked this way need no further links among each other.  An index list holds one block per head, with the ranges of
   sizes and positions of the sets in it.  Blocks whose ranges exclude each
   other are skipped whole.
 * The overlap of two heads is computed once.  The answers of their members
@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import documents, stored
+from .common import documents, sent_if_small, stored
 from .hashing import WordHasher, mixed
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SLOT_BITS, BLOCK_BITS = 23, 18  # counters of n-grams by hash, a fixed number of them, and how many of them make a row
-MIN_HASHES = 3
-AT_ONCE = 1 << 20  # n-grams of an output batch
+MIN_HASHES = 6
+HEAD_SHARE = 20  # a head lacks at most one in so many n-grams of a member, so that its answers say much about the member's
 
 
 def ngram_set(text: str | None, words: int, hasher: WordHasher) -> np.ndarray:
@@ -98,39 +98,46 @@ def rarity(described_rows: DataFrame) -> np.ndarray:
     return levels.ravel()
 
 
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of hashes as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
+
+
 def ordered_sets(docs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Every document's set, rare n-grams first: ``digest``, ``n``, ``first`` (those of the index), ``rest`` and min-hashes ``marks``."""
+    """``key``, ``digest`` and size ``n`` of every document's set, its rarest n-grams ``first``, for the index, min-hashes ``marks``
+    and ``bits``: of each of 256 groups of n-grams, whether the set has an odd number."""
     sent = docs.sparkSession.sparkContext.broadcast(levels)  # 2 ** SLOT_BITS bytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, order = WordHasher(), sent.value
         seeds = mixed(np.arange(1, MIN_HASHES + 1, dtype=np.uint64))
-        lists = lambda arrays: pa.ListArray.from_arrays(
-            pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
-
-        def made(sets: list[np.ndarray]) -> pa.RecordBatch:
-            cuts = [len(s) - -(-percent * len(s) // 100) + 1 for s in sets]
-            ranked = [s[np.argsort(order[s >> np.uint64(64 - SLOT_BITS)], kind="stable")] for s in sets]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([digest_of(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int32()),
-                 lists([r[:c] for r, c in zip(ranked, cuts)]), lists([r[c:] for r, c in zip(ranked, cuts)]),
-                 lists([np.array([mixed(s ^ seed).min() for seed in seeds]) for s in sets])], ["digest", "n", "first", "rest", "marks"])
-
-        waiting: list[np.ndarray] = []
-        size = 0
         for batch in batches:
-            for text in batch.column("text"):
-                grams = ngram_set(text.as_py(), words, hasher)
-                if len(grams):
-                    waiting.append(grams)
-                    size += len(grams)
-                if size > AT_ONCE:
-                    yield made(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield made(waiting)
+            sets = [(key, grams) for key, text in zip(batch.column("key").to_pylist(), batch.column("text"))
+                    if len(grams := ngram_set(text.as_py(), words, hasher))]
+            if sets:
+                first = [s[np.argsort(order[s >> np.uint64(64 - SLOT_BITS)], kind="stable")][:len(s) - -(-percent * len(s) // 100) + 1] for _, s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _ in sets], pa.int64()), pa.array([digest_of(s) for _, s in sets], pa.binary()),
+                     pa.array([len(s) for _, s in sets], pa.int32()), lists(first),
+                     lists([np.array([mixed(s ^ seed).min() for seed in seeds]) for _, s in sets]),
+                     lists([np.packbits(np.bincount(s.view(np.uint8)[::8], minlength=256) & 1).view(np.uint64) for _, s in sets])],
+                    ["key", "digest", "n", "first", "marks", "bits"])
+
+    return docs.select("key", "text").mapInArrow(run, "key bigint, digest binary, n int, first array<bigint>, marks array<bigint>, bits array<bigint>")
+
+
+def whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """All n-grams ``grams`` of the wanted sets, from the texts of their documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            found = [ngram_set(text.as_py(), words, hasher) for text in batch.column("text")]
+            same = [digest_of(s) == d.as_py() for s, d in zip(found, batch.column("digest"))]  # not another text with an equal key
+            if any(same):
+                yield pa.RecordBatch.from_arrays([batch.column("set").filter(pa.array(same)), lists([s for s, ok in zip(found, same) if ok])],
+                                                 ["set", "grams"])
 
-    return docs.select("text").mapInArrow(run, "digest binary, n int, first array<bigint>, rest array<bigint>, marks array<bigint>")
+    return docs.join(sent_if_small(wanted), "key").select("set", "digest", "text").mapInArrow(run, "set bigint, grams array<bigint>")
 
 
 def alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -138,41 +145,59 @@ def alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (n_a.cast("long") + n_b) * percent
 
 
-def compared(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
-    """``pairs`` of set numbers with the size of their intersection, ``shared``, and their sizes ``n_a`` and ``n_b``."""
-    whole = F.concat("first", "rest")
-    left = sets.select(F.col("set").alias(a), F.col("n").alias("n_a"), whole.alias("grams_a"))
-    right = sets.select(F.col("set").alias(b), F.col("n").alias("n_b"), whole.alias("grams_b"))
-    return pairs.join(left, a).join(right, b).withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b"))).drop("grams_a", "grams_b")
+def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of set numbers with the size of their intersection, ``shared``, and their sizes ``n_a`` and ``n_b``."""
+    wanted = stored(sets.select("set", "key", "digest").join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set"), "wanted_sets")
+    # A repeated row gives its set more than once.
+    whole = stored(whole_sets(docs, wanted, words).dropDuplicates(["set"]), "whole_sets")
+    side = lambda x: whole.select(F.col("set").alias(x), F.col("grams").alias(f"grams_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"), F.size("grams_a").alias("n_a"), F.size("grams_b").alias("n_b"))
+
 
+def similar_leads(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a`` to ``b`` between sets and one set, the lead, of each group with an equal min-hash.
 
-def heads(sets: DataFrame, percent: int) -> DataFrame:
-    """``set``, its size ``n``, its ``head`` (a similar set, or itself) and ``extra``, how many of its n-grams the head lacks."""
+    Every min-hash has leads of its own, so that groups of similar sets hang together even
+    if many of them aren't similar to a single lead.  ``extra`` n-grams of ``a`` are missing in ``b``.
+    """
     marked = sets.select("set", "n", F.posexplode("marks").alias("k", "mark"))
-    leads = marked.groupBy("k", "mark").agg(F.min(F.struct("set", "n")).alias("lead"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    leads = marked.groupBy("k", "mark").agg(F.min(F.struct(F.xxhash64("set", "k").alias("order"), "set", "n")).alias("lead"),
+                                            F.count(F.lit(1)).alias("size")).where("size > 1")
     pairs = stored(marked.join(leads, ["k", "mark"]).where(F.col("set") != F.col("lead.set"))
                    .where(alike(F.least("n", "lead.n"), F.col("n"), F.col("lead.n"), percent))
-                   .select("set", F.col("lead.set").alias("head")).distinct(), "head_candidates")
-    found = (compared(pairs, sets, "set", "head").where(alike(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
-             .groupBy("set").agg(F.min(F.struct("head", (F.col("n_a") - F.col("shared")).alias("extra"))).alias("best")))
-    return stored(sets.select("set", "n").join(found, "set", "left").select(
-        "set", "n", F.coalesce("best.head", "set").alias("head"), F.coalesce("best.extra", F.lit(0)).alias("extra")), "heads")
+                   .select(F.col("set").alias("a"), F.col("lead.set").alias("b")).distinct(), "lead_candidates")
+    return stored(compared(pairs, sets, docs, words).where(alike(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
+                  .select("a", "b", (F.col("n_a") - F.col("shared")).alias("extra"), "n_a", (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("apart")), "similar_leads")
+
+
+def heads(sets: DataFrame, leads: DataFrame) -> DataFrame:
+    """``set``, its size ``n``, its ``head`` (a lead, or itself), ``extra``, how many of its n-grams the head lacks,
+    ``apart``, how many n-grams only one of them has, and linked ``part``."""
+    parts = connected_components(leads.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("node", "set")
+    best = leads.where(F.col("extra") * HEAD_SHARE <= F.col("n_a")).groupBy(F.col("a").alias("set")).agg(F.min(F.struct(F.col("b").alias("head"), "extra", "apart")).alias("best"))
+    return stored(sets.select("set", "n").join(best, "set", "left").join(parts, "set", "left").select(
+        "set", "n", F.coalesce("best.head", "set").alias("head"), F.coalesce("best.extra", F.lit(0)).alias("extra"), F.coalesce("best.apart", F.lit(0)).alias("apart"),
+        F.coalesce("component", "set").alias("part")), "heads")
 
 
 def head_pairs(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of heads with members that may be similar, by the blocks of the index."""
+    """Pairs ``a`` < ``b`` of heads not linked yet whose members may be similar, by the blocks of the index."""
     entries = (sets.select("set", "n", F.posexplode("first").alias("place", "gram"))
-               .join(members.select("set", "head"), "set").select("gram", "head", "n", (F.col("n") - F.col("place")).alias("left")))
-    several = stored(entries.groupBy("gram").agg(F.min("head").alias("low"), F.max("head").alias("high"))
+               .join(members.select("set", "head", "part", "apart"), "set").select("gram", "head", "part", "n", "apart", (F.col("n") - F.col("place")).alias("left")))
+    several = stored(entries.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                      .where("low < high").select("gram"), "shared_ngrams")
-    blocks = stored(entries.join(several, "gram", "left_semi").groupBy("gram", "head").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("left")), "index_blocks")
-    a = blocks.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("head", "least", "most", "left")])
-    b = blocks.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("head", "least", "most", "left")])
+    blocks = stored(entries.join(sent_if_small(several), "gram", "left_semi").groupBy("gram", "part", "head").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("left").alias("left"), F.max("apart").alias("apart"))
+                    .join(sets.select(F.col("set").alias("head"), "bits"), "head"), "index_blocks")
+    a = blocks.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("head", "part", "least", "most", "left", "apart", "bits")])
+    b = blocks.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("head", "part", "least", "most", "left", "apart", "bits")])
     # From the first n-gram that two sets share, at most the rest of the shorter rest is shared.
-    enough = F.greatest("least_a", "least_b") * percent
-    return stored(a.join(b, "gram").where((F.col("head_a") < F.col("head_b")) & (F.least("left_a", "left_b") * 100 >= enough)
-                                          & (F.least("most_a", "most_b") * 100 >= enough))
+    enough = alike(F.least("left_a", "left_b", "most_a", "most_b"), F.col("least_a"), F.col("least_b"), percent)
+    # Groups with an odd number in one set only hold an n-gram that the other set lacks.
+    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(4)) - F.col("apart_a") - F.col("apart_b")
+    enough &= apart * (100 + percent) <= (F.col("most_a") + F.col("most_b")) * (100 - percent)
+    return stored(a.join(b, "gram").where((F.col("part_a") != F.col("part_b")) & (F.col("head_a") < F.col("head_b")) & enough)
                   .select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct(), "head_pairs")
 
 
@@ -189,7 +214,8 @@ def member_pairs(judged: DataFrame, members: DataFrame, parts: DataFrame, percen
     x = members.select(F.col("head").alias("a"), F.col("set").alias("x"), F.col("n").alias("n_x"), F.col("extra").alias("extra_x"))
     z = members.select(F.col("head").alias("b"), F.col("set").alias("z"), F.col("n").alias("n_z"), F.col("extra").alias("extra_z"))
     bound = F.least(F.col("shared") + F.col("extra_x") + F.col("extra_z"), "n_x", "n_z")
-    return stored(open_.join(x, "a").join(z, "b").where(alike(bound, F.col("n_x"), F.col("n_z"), percent)).select("x", "z"), "member_pairs")
+    return stored(open_.join(x, "a").join(z, "b").where(alike(bound, F.col("n_x"), F.col("n_z"), percent)).select(
+        F.col("x").alias("a"), F.col("z").alias("b")), "member_pairs")
 
 
 def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -205,15 +231,17 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = stored(described(table, words), "document_sets")
     marks = rows.where("block is null").select("id", "n", "digest", "key")
     firsts = stored(marks.where("n > 0").groupBy("digest").agg(F.min("key").alias("key"), F.min("id").alias("least")), "distinct_sets")
-    sets = stored(ordered_sets(table.join(firsts.select("key"), "key", "left_semi"), rarity(rows), words, percent)
+    copies = stored(marks.select("key").join(firsts.select("key"), "key", "left_anti").distinct(), "set_copies")
+    sets = stored(ordered_sets(table.join(sent_if_small(copies), "key", "left_anti"), rarity(rows), words, percent)
                   .withColumn("set", F.monotonically_increasing_id()), "ordered_sets")
-    members = heads(sets, percent)
-    judged = stored(compared(head_pairs(sets, members, percent), sets, "a", "b"), "judged_pairs")
+    leads = similar_leads(sets, table, words, percent)
+    members = heads(sets, leads)
+    judged = stored(compared(head_pairs(sets, members, percent), sets, table, words), "judged_pairs")
     linked = alike(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)
-    links = stored(members.where("head <> set").select(F.col("set").alias("src"), F.col("head").alias("dst"))
+    links = stored(leads.select(F.col("a").alias("src"), F.col("b").alias("dst"))
                    .unionByName(judged.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst"))), "set_links")
-    more = compared(member_pairs(judged.where(~linked), members, connected_components(links), percent), sets, "x", "z").where(linked)
-    parts = connected_components(links.unionByName(more.select(F.col("x").alias("src"), F.col("z").alias("dst"))))
+    more = compared(member_pairs(judged.where(~linked), members, connected_components(links), percent), sets, table, words).where(linked)
+    parts = connected_components(links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     named = sets.select("set", "digest").join(firsts, "digest").join(parts.withColumnRenamed("node", "set"), "set", "left").select(
         "digest", "least", F.coalesce("component", "set").alias("part"))
     groups = named.groupBy("part").agg(F.min("least").alias("component_id"))
