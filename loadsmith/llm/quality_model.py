@@ -51,15 +51,17 @@ def scale(slots: np.ndarray) -> float:
     return 4 / np.sqrt(max(1, len(slots)))
 
 
-def train(labelled: DataFrame, max_rows: int = 10_000, passes: int = 3) -> np.ndarray:
-    """Weights from rows of ``id``, ``text`` and ``label``.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, passes: int = 3) -> np.ndarray:
+    """Weights from documents (``id``, ``text``) and labels (``id``, ``label``).
 
-    At most ``max_rows`` rows, chosen by a hash of their id, are used: the
+    At most ``max_rows`` documents, chosen by a hash of their id, are used: the
     updates follow one another in a single task, whose input is bounded so.
+    They are chosen by ids alone, and only their texts are read.
     Rows without a label are left out; without any rows all weights are zero.
     """
-    known = labelled.where("label is not null and id is not null")
-    chosen = F.broadcast(known.select("id").orderBy(F.xxhash64("id"), "id").limit(max_rows).distinct())
+    order = lambda *more: (F.xxhash64("id"), "id", *more)
+    known = labels.where("label is not null").select("id", F.col("label").cast("int").alias("label")).join(docs.select("id"), "id", "left_semi")
+    chosen = F.broadcast(known.orderBy(*order("label")).limit(max_rows).distinct())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(MARKS)
@@ -76,10 +78,10 @@ def train(labelled: DataFrame, max_rows: int = 10_000, passes: int = 3) -> np.nd
         weights = learner.weights(slice(None)).astype(np.float32).tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([weights], pa.binary())], ["weights"])
 
-    kind = labelled.schema["id"].dataType.simpleString()
-    sample = (known.join(chosen, "id").select("id", "text", F.col("label").cast("int").alias("label"))
-              .mapInArrow(features, f"id {kind}, label int, slots binary"))
-    rows = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id").mapInArrow(learn, "weights binary").collect()
+    kind = docs.schema["id"].dataType.simpleString()
+    sample = docs.select("id", "text").join(chosen, "id").select("id", "text", "label").mapInArrow(features, f"id {kind}, label int, slots binary")
+    bounded = sample.orderBy(*order("slots")).limit(max_rows)  # an id can have several rows
+    rows = bounded.repartition(1).sortWithinPartitions(*order("slots")).mapInArrow(learn, "weights binary").collect()
     return np.frombuffer(rows[0].weights, np.float32) if rows else np.zeros((1 << BITS) + 1, np.float32)
 
 
@@ -108,6 +110,6 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document of a folder; a third of the documents is held out from training."""
     docs = documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    known = docs.where(remainder("doc_id", 3) != 1).join(labels, "doc_id").select(
-        F.col("doc_id").alias("id"), "text", F.col("quality").alias("label"))
-    return score(docs, train(known)).select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+    known = docs.where(remainder("doc_id", 3) != 1).withColumnRenamed("doc_id", "id")
+    weights = train(known, labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
+    return score(docs, weights).select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")

@@ -131,7 +131,8 @@ def test_quality_model_learns(spark):
     rng = random.Random(5)
     text = lambda good: " ".join(rng.choice(["fine", "well", "the", "of"] if good else ["bad", "the", "of", "xx##"]) for _ in range(20))
     rows = [(i, text(i % 2), i % 2) for i in range(300)]
-    weights = quality_model.train(spark.createDataFrame([*rows[:200], (None, None, None), (999, None, 1)], "id long, text string, label int"))
+    known = spark.createDataFrame([*rows[:200], (None, None, None), (999, None, 1)], "id long, text string, label int")
+    weights = quality_model.train(known, known)
     scored = quality_model.score(spark.createDataFrame([*rows[200:], (None, None, 0)], "doc_id long, text string, label int"), weights).collect()
     assert len(scored) == 101 and sum(r.predicted == r.doc_id % 2 for r in scored if r.doc_id) >= 98
 
