@@ -94,14 +94,20 @@ def route_rows(df: DataFrame, action: str = "action") -> DataFrame:
 
 def scd_apply(snapshot: DataFrame, dimension: DataFrame, key: str, tracked: Sequence[str],
               load_ts, next_id_after: int) -> DataFrame:
-    """The whole dimension after one snapshot load (same columns as ``dimension``).
+    """The whole dimension after one snapshot load (same columns as ``dimension``)."""
+    # Closes and new versions both derive from the per-key classification:
+    # checkpoint it (one small row per key) so the dimension is aggregated once.
+    classified = scd_classify(snapshot, dimension, key, tracked).checkpoint(eager=True)
+    return scd_rewrite(classified, dimension, key, tracked, load_ts, next_id_after)
+
+
+def scd_rewrite(classified: DataFrame, dimension: DataFrame, key: str, tracked: Sequence[str],
+                load_ts, next_id_after: int) -> DataFrame:
+    """``dimension``, or a part of it, with the versions closed and opened that its classified keys ask for.
 
     Closed versions get flag 'N' and ``valid_to = load_ts``; new versions get
     ids above ``next_id_after`` in key order, flag 'Y' and ``valid_from = load_ts``.
     """
-    # Closes and new versions both derive from the per-key classification:
-    # checkpoint it (one small row per key) so the dimension is aggregated once.
-    classified = scd_classify(snapshot, dimension, key, tracked).checkpoint(eager=True)
     closes = (classified.where(F.col("action").isin("update", "terminate"))
               .select(F.col("dimension_id").alias("taba_ldd_id"), F.lit(True).alias("_close")))
     close = F.coalesce(F.col("_close"), F.lit(False))

@@ -47,6 +47,17 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text to a new file; fails if the file exists."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a parquet table can be read at ``path``."""
     try:
