@@ -4,37 +4,53 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.feed import CLEAN_SCHEMA, validated_feed
 from ..sources.sinks import new_attempt, path_exists, write_table, write_text
 from ..sources.tables import SCHEMAS
-from .common import run_available
 
 PARTS = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
 BATCH_SCHEMA = T.StructType([*PARTS, T.StructField("seconds", T.DoubleType())])
 ARRIVED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("source_file", T.StringType()), *PARTS])
 
 
-def take_in_files(spark: SparkSession, landing: str, out: str, pattern: str = "*.parquet") -> None:
+def take_in_files(spark: SparkSession, landing: str, out: str, lanes: Sequence[str] = ("*.parquet",)) -> None:
     """Validate every new file of ``landing`` and append its rows to the clean table in ``out``.
 
     Each micro-batch takes one file.  It writes the rows to a new folder and then
     a record with the seconds it took, which makes them visible.  A batch that
     was cut off is repeated by the next run, and only one complete attempt is read.
+    Small files leave most of a cluster idle, so files can arrive in several
+    ``lanes``, patterns of paths without common files, each a stream of its own.
+    Their number and order must stay the same between runs.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        started, attempt = time.monotonic(), new_attempt()
-        checked = validated_feed(batch, keep=["row_id", "source_file"])
-        write_table(checked.select(*CLEAN_SCHEMA.fieldNames(), "source_file"), f"{out}/clean/batch_id={batch_id}/attempt={attempt}")
-        record = {"batch_id": batch_id, "attempt": attempt, "seconds": max(time.monotonic() - started, 1e-6)}
-        write_text(spark, f"{out}/batches/{batch_id}-{attempt}.json", json.dumps(record))
-
-    files = spark.readStream.schema(SCHEMAS["trade_feed"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/{pattern}")
-    run_available(files.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
+    def start(lane: int, pattern: str) -> StreamingQuery:
+        def sink(batch: DataFrame, number: int) -> None:
+            started, attempt, batch_id = time.monotonic(), new_attempt(), number * len(lanes) + lane
+            write_table(batch, f"{out}/clean/batch_id={batch_id}/attempt={attempt}")
+            record = {"batch_id": batch_id, "attempt": attempt, "seconds": max(time.monotonic() - started, 1e-6)}
+            write_text(spark, f"{out}/batches/{batch_id}-{attempt}.json", json.dumps(record))
+
+        files = spark.readStream.schema(SCHEMAS["trade_feed"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/{pattern}")
+        checked = validated_feed(files, keep=["row_id", "source_file"]).select(*CLEAN_SCHEMA.fieldNames(), "source_file")
+        return (checked.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint/{lane}")
+                .trigger(availableNow=True).start())
+
+    failures = []
+    for query in [start(lane, pattern) for lane, pattern in enumerate(lanes)]:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:  # the other lanes go on to their ends
+            failures.append(error)
+    if failures:
+        raise failures[0]
 
 
 def arrived_rows(spark: SparkSession, out: str) -> DataFrame:
