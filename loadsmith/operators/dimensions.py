@@ -177,3 +177,56 @@ def scd_history(snapshots: DataFrame, loads: DataFrame, key: str, tracked: Seque
         F.col("_first.s").alias("md5_hash"),
         F.when(F.col("_last.next_ts").isNull(), F.lit("Y")).otherwise(F.lit("N")).alias("active_flag"),
         F.col(f"_first.{load_ts}").alias("valid_from"), F.col("_last.next_ts").alias("valid_to"))
+
+
+def changed_by_load(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], at, loads: DataFrame,
+                    quarantined: DataFrame, load_id: str = "load_id", load_ts: str = "load_ts") -> DataFrame:
+    """The keys whose history changes when the snapshot taken at time ``at`` is added to it afterwards.
+
+    ``loads`` lists the loads that ``history`` is made of and ``quarantined`` the
+    keys (with their load) that these loads left as they were.  One row per key:
+    ``new``, its attributes and hash after the late load (NULL if it is absent),
+    and ``until``, the time of the first later load that sets the key's state
+    itself (NULL if there is none).
+    """
+    states = snapshot_keys(snapshot, key, tracked).select(
+        key, "conflict", F.struct(*tracked, F.col("snapshot_hash").alias("md5_hash")).alias("new"))
+    at = ntz_lit(at)
+    open_then = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    before = history.where(open_then).select(key, F.col("md5_hash").alias("_old"))
+    changed = (states.join(before, key, "full_outer")
+               .where(~F.coalesce("conflict", F.lit(False)) & ~F.col("new.md5_hash").eqNullSafe(F.col("_old"))))
+    # The calendar is small and bounded, so its ordering needs no partitioning.
+    later = loads.where(F.col(load_ts) > at).select(
+        load_id, F.col(load_ts).alias("until"), F.row_number().over(Window.orderBy(load_ts)).alias("_place"))
+    skipped = quarantined.join(F.broadcast(later), load_id).select(key, "_place").distinct()
+    in_a_row = F.row_number().over(Window.partitionBy(key).orderBy("_place"))
+    waits = (skipped.withColumn("_rank", in_a_row).where("_rank = _place")
+             .groupBy(key).agg((F.max("_place") + 1).alias("_place")))
+    return (changed.join(waits, key, "left").withColumn("_place", F.coalesce("_place", F.lit(1)))
+            .join(F.broadcast(later.select("_place", "until")), "_place", "left").select(key, "new", "until"))
+
+
+def splice_versions(history: DataFrame, changed: DataFrame, key: str, tracked: Sequence[str], at) -> DataFrame:
+    """The new versions of the keys that ``changed_by_load`` gave, from their old ones.
+
+    The time from ``at`` to ``until`` is cut out of a key's versions and given to
+    its state in the late load; neighbours with equal values then become one.
+    """
+    values, at = [*tracked, "md5_hash"], ntz_lit(at)
+    piece = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    begin, end, until = F.col("valid_from"), F.col("valid_to"), F.col("until")
+    left = F.when(begin < at, piece(begin, F.least(end, at)))  # least() skips a NULL end
+    right = F.when(until.isNotNull() & (end.isNull() | (end > until)), piece(F.greatest(begin, until), end))
+    kept = (history.join(changed.select(key, "until"), key)
+            .select(key, *values, F.inline(F.array_compact(F.array(left, right)))))
+    added = changed.where("new IS NOT NULL").select(key, "new.*", at.alias("start"), F.col("until").alias("end"))
+    order = Window.partitionBy(key).orderBy("start")  # at most one version per load
+    follows = F.lag("md5_hash").over(order).eqNullSafe(F.col("md5_hash")) & F.lag("end").over(order).eqNullSafe(F.col("start"))
+    joined = (kept.unionByName(added).withColumn("_new", (~follows).cast("int"))
+              .withColumn("_version", F.sum("_new").over(order)))
+    versions = joined.groupBy(key, "_version").agg(F.min(F.struct("start", *values)).alias("_first"),
+                                                   F.max(F.struct("start", "end"))["end"].alias("valid_to"))
+    return versions.select(key, *[F.col(f"_first.{c}").alias(c) for c in values],
+                           F.when(F.col("valid_to").isNull(), "Y").otherwise("N").alias("active_flag"),
+                           F.col("_first.start").alias("valid_from"), "valid_to")
