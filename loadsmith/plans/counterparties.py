@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..operators.lookups import (account_lookup, lookup_all, lookup_columns, lookup_exists,
                                  preferred_rows, resolve_key)
-from ..session import work_dir
-from ..sources.sinks import materialize_lookup
+from ..functions.dates import ntz_lit
+from ..session import new_location, work_dir
+from ..sources.sinks import materialize_lookup, read_back, write_table
 from ..sources.tables import read_table
 from .feed import NUMBER_RULES, RESENT_MARKED_SQL, VALIDATE_TRADE_FEED_SQL, not_resent
 
@@ -210,3 +212,60 @@ WITH RECURSIVE e AS (SELECT DISTINCT 'm' || matchcode AS a, 'a' || ndg AS b FROM
              FROM reach WHERE starts_with(src, 'a') GROUP BY src)
 SELECT substr(src, 2) AS ndg, cluster_id, cluster_size FROM acc
 """
+
+
+def refreshed_lookup(lookup: DataFrame, matchcodes: DataFrame, changed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """A match-code lookup brought up to date: only the codes in ``changed`` are looked at again.
+
+    ``matchcodes`` holds the cross-reference rows that count now.
+    """
+    rebuilt = account_lookup(preferred_rows(matchcodes.join(changed, "matchcode", "left_semi")), accounts)
+    return lookup.join(changed, "matchcode", "left_anti").unionByName(rebuilt)
+
+
+def counterparty_reassignment(spark: SparkSession, root: str, old_time: dt.datetime = dt.datetime(2024, 6, 30),
+                              new_time: dt.datetime = dt.datetime(2024, 12, 31), out: str | None = None) -> DataFrame:
+    """Incoming trades whose account changes with the cross-reference rows loaded between two times.
+
+    The lookup at ``old_time`` is kept at ``<out>/old`` and brought up to date at
+    ``<out>/new`` by the match codes with rows in between; a ``new_time`` before
+    ``old_time`` withdraws these rows.  Only trade codes that lead to a changed
+    match code are resolved again.
+    """
+    out = out or new_location(spark, "lookups", "reassignment")
+    xref, accounts = read_table(spark, root, "matchcodes"), read_table(spark, root, "accounts")
+    at = lambda time: xref.where(F.col("loaded_at") <= ntz_lit(time))
+    keep = lambda df, name: read_back(spark, write_table(df, f"{out}/{name}"), df.schema)
+    between = (F.col("loaded_at") > ntz_lit(min(old_time, new_time))) & (F.col("loaded_at") <= ntz_lit(max(old_time, new_time)))
+    changed = keep(xref.where(between).select("matchcode").distinct(), "changed_codes")
+    old = keep(account_lookup(preferred_rows(at(old_time)), accounts), "old")
+    new = keep(refreshed_lookup(old, at(new_time), changed, accounts), "new")
+
+    feed = read_table(spark, root, "trade_feed").where("counterparty_code IS NOT NULL").withColumn(
+        "kind", F.when(F.col("cpty_code_type") == "NDG", "NDG").otherwise(""))
+    codes = feed.select("counterparty_code", "kind").distinct()
+    code = F.col("counterparty_code")
+    sep = F.instr(code, "_")
+    probes = F.array(code, F.when(sep > 0, F.substring(code, sep + 1, F.length(code))), F.when(sep > 0, F.substring(code, F.lit(1), sep - 1)))
+    affected = keep(codes.withColumn("matchcode", F.explode(probes)).join(changed, "matchcode", "left_semi")
+                    .select("counterparty_code", "kind").distinct(), "affected_codes")
+    before = resolve_key(affected, "counterparty_code", "kind", old, accounts).withColumnsRenamed(
+        {"resolved_ndg": "old_ndg", "resolved_by": "old_resolved_by"})
+    after = resolve_key(affected, "counterparty_code", "kind", new, accounts).withColumnsRenamed(
+        {"resolved_ndg": "new_ndg", "resolved_by": "new_resolved_by"})
+    moved = before.join(after, ["counterparty_code", "kind"]).where(~F.col("old_ndg").eqNullSafe(F.col("new_ndg")))
+    return feed.select("row_id", "counterparty_code", "kind").join(moved, ["counterparty_code", "kind"]).select(
+        "row_id", "counterparty_code", "old_ndg", "old_resolved_by", "new_ndg", "new_resolved_by")
+
+
+def resolved_feed_sql(loaded_until: str) -> str:
+    """The resolution of the feed with the cross-reference rows loaded up to a time."""
+    return RESOLVED_FEED_SQL.replace("FROM matchcodes", f"FROM (SELECT * FROM matchcodes WHERE loaded_at <= TIMESTAMP '{loaded_until}')")
+
+
+COUNTERPARTY_REASSIGNMENT_SQL = f"""
+SELECT row_id, o.counterparty_code, o.resolved_ndg AS old_ndg, o.resolved_by AS old_resolved_by,
+       n.resolved_ndg AS new_ndg, n.resolved_by AS new_resolved_by
+FROM ({resolved_feed_sql('2024-06-30')}) o JOIN ({resolved_feed_sql('2024-12-31')}) n USING (row_id)
+WHERE o.resolved_ndg IS DISTINCT FROM n.resolved_ndg
+"""
