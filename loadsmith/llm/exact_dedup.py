@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import new_location
+from ..sources.sinks import write_text
 from .common import GAP, documents, keep_rows, numbered, stored
 
 
@@ -23,20 +24,31 @@ def text_digest(text) -> F.Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), GAP, " "), 256))
 
 
+def bucket_count(spark: SparkSession, path: str, wanted: int) -> int:
+    """The number of buckets of the index at ``path``; ``wanted`` is noted there if it is new."""
+    notes = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_buckets-*")  # table readers skip names that start with "_"
+    found = notes.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(notes)
+    if found:
+        return int(found[0].getPath().getName().removeprefix("_buckets-"))
+    write_text(spark, f"{path}/_buckets-{wanted}", "")
+    return wanted
+
+
 class DigestIndex:
     """Digests of all texts taken in so far, each with the id of the document that was kept for it.
 
     The table lives at ``path``; opening the same path again, also from another
-    session, continues the same index.  ``buckets`` is fixed when the index is
-    first made and has to be repeated when it is opened again.
+    session, continues the same index.  ``buckets`` counts when the index is
+    first made; an existing one keeps its number, which a file beside its data
+    names.  ``copied`` gives an index that has outgrown its buckets more of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: T.DataType | None = None, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
+        self.spark, self.path, self.buckets = spark, path, bucket_count(spark, path, buckets)
         self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
         kind = (id_type or T.LongType()).simpleString()
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {kind}) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -46,6 +58,13 @@ class DigestIndex:
         fresh = groups.join(self.rows().hint("merge"), "digest", "left_anti").select("digest", "keep_id")
         fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
 
+    def copied(self, path: str, buckets: int) -> DigestIndex:
+        """A new index at ``path`` with the same digests in another number of buckets."""
+        kind = self.rows().schema["keep_id"].dataType
+        new = DigestIndex(self.spark, path, kind, buckets)
+        new.append_new(self.rows())
+        return new
+
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text",
                      row_col: str | None = None) -> DataFrame:

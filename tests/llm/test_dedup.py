@@ -60,6 +60,22 @@ def test_index_continues_and_repeats_safely(spark):
     assert kept(later) == [(0, 6, False), (1, 5, False), (2, 2, True)]
 
 
+def test_index_opened_with_other_buckets(spark):
+    """Also after its table entry is gone, as in the catalog of a new session."""
+    path = new_location(spark, "index")
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    kept = lambda index, rows: exact_dedup.exact_duplicates(rows, index).where("kept AND doc_id >= 100").count()
+    index = exact_dedup.DigestIndex(spark, path, buckets=64)
+    kept(index, docs)
+    spark.sql(f"DROP TABLE {index.table}")
+    again = docs.selectExpr("doc_id + 100 AS doc_id", "text")
+    reopened = exact_dedup.DigestIndex(spark, path, buckets=16)
+    assert reopened.buckets == 64 and kept(reopened, again) == 0
+    larger = reopened.copied(new_location(spark, "index"), 100)
+    assert larger.rows().count() == 40 and kept(larger, again) == 0
+    assert exact_dedup.DigestIndex(spark, larger.path).buckets == 100
+
+
 def test_repeated_rows_leave_one(spark):
     docs = spark.createDataFrame([(1, "a", "x", None)] * 3 + [(None, None, None, None)] * 2, SHAPE)
     index = exact_dedup.DigestIndex(spark, new_location(spark, "index"))
