@@ -38,6 +38,8 @@ HARMLESS = r"(?i)(commit|sha\d*|md5|checksum|digest|revision|build|uuid|guid|ord
 PLACEHOLDER = (r"(?i)^(?:[$%<{\[(].*|[*x.#_-]+|none|null|nil|true|false|undefined|string|str|text|int\w*|bool\w*|required|optional|hidden|empty"
                r"|your\W?\w*|(?:os|process|self|this|config|settings|env|request|args)[.\[(].*|\w+\(.*)$")
 MASK = "[SECRET]"
+# Letters with digits, or capitals within a word more than once: neither a word nor a number.
+NO_WORD = r"(?s)[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[a-z][A-Z].*[a-z][A-Z]"
 SHORT = 12  # shorter secrets are masked elsewhere only where they stand alone
 # Common letter groups of ordinary words; strings made of them are names, not keys.
 SYLLABLES = r"(?i)(tion|ment|ing|the|and|ent|ion|ver|ter|der|con|par|est|ist|ung|ich|ado|ble|age|ure|ate|ers|all|for|dat|tab|fil|doc|img|page|html|index|report|version|user|name)"
@@ -157,19 +159,29 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None = None,
                  text_col: str = "text") -> DataFrame:
-    """The documents with every secret replaced by a mark, also where it is repeated.
+    """The documents with every secret replaced by a mark.
 
-    All rows and columns stay, and texts without secrets are unchanged (NULL
+    A secret is masked where it was found.  Where its text is repeated it is masked
+    too, unless it could be a word or a number, like the password "summer".  All
+    rows and columns stay, and texts without secrets are unchanged (NULL
     stays NULL).  Only documents with candidates are stored and shuffled.
     """
     forest = forest or train(made_up_findings(docs.sparkSession))
     suspect = F.coalesce(F.col(text_col).rlike(CANDIDATE), F.lit(False))
     table, row = numbered(docs.where(suspect), "texts_with_candidates")
-    longest_first = F.transform(F.sort_array(F.collect_set(F.struct(F.length("found").alias("n"), "found")), asc=False), lambda x: x.found)
-    known = free_name(table, "_secrets")
-    secrets = judge(findings(table, row, text_col), forest).where("is_secret").groupBy(row).agg(longest_first.alias(known))
-    alone = lambda one: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(one, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
-    masked = F.aggregate(known, F.col(text_col), lambda text, one: F.when(F.length(one) >= SHORT, F.replace(text, one, F.lit(MASK)))
-                         .otherwise(F.regexp_replace(text, alone(one), F.lit(MASK))))
-    cleaned = table.join(secrets, row, "left").withColumn(text_col, F.coalesce(masked, F.col(text_col)))
+    known, text = free_name(table, "_secrets"), F.col(text_col)
+    one = F.struct("start", F.length("found").alias("size"), "found")
+    secrets = (judge(findings(table, row, text_col), forest).where("is_secret").groupBy(row)
+               .agg(F.sort_array(F.collect_list(one)).alias(known)))
+    end = lambda secret: secret["start"] + secret["size"]
+    # The text between two secrets, and after the last, in order; texts hold under 2^31 characters.
+    between = F.transform(known, lambda x, i: F.substring(
+        text, (end(x) + 1).cast("int"), (F.coalesce(F.get(known, i + 1)["start"], F.length(text)) - end(x)).cast("int")))
+    before = F.substring(text, F.lit(1), F.get(known, F.lit(0))["start"].cast("int"))
+    repeated = F.sort_array(F.array_distinct(F.transform(F.filter(known, lambda x: x["found"].rlike(NO_WORD)), lambda x: F.struct(
+        x["size"].alias("size"), x["found"].alias("found")))), asc=False)
+    alone = lambda found: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(found, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    masked = F.aggregate(repeated, F.array_join(F.concat(F.array(before), between), MASK), lambda out, x: F.when(
+        x["size"] >= SHORT, F.replace(out, x["found"], F.lit(MASK))).otherwise(F.regexp_replace(out, alone(x["found"]), F.lit(MASK))))
+    cleaned = table.join(secrets, row, "left").withColumn(text_col, F.coalesce(masked, text))
     return docs.where(~suspect).unionByName(cleaned.select(*docs.columns))
