@@ -65,14 +65,15 @@ class CommitLog:
         return log.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
 
 
-def read_committed(spark: SparkSession, path: str, log: CommitLog, schema: T.StructType) -> DataFrame:
-    """Rows of ``<path>/epoch=<e>/attempt=<a>`` folders whose (epoch, attempt) is committed."""
+def read_committed(spark: SparkSession, path: str, log: CommitLog, schema: T.StructType,
+                   before: int | None = None) -> DataFrame:
+    """Rows of ``<path>/epoch=<e>/attempt=<a>`` folders whose (epoch, attempt) is committed (optionally only epochs before ``before``)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
                                                T.StructField("attempt", T.StringType())])
     data = spark.read.schema(full).option("basePath", path).parquet(path)
-    return data.join(log.committed(), ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
+    return data.join(log.committed(before), ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 class VersionedTable:
