@@ -13,10 +13,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,6 @@ LETTER, NUMBER, OTHER, SHORT, LONG, SPACE_RUN, SPACE, BREAK, END = range(9)
 # States: nothing open, open run of letters, numbers, others or white space, a
 # space that belongs to the next run, two or one letters of a contraction to come.
 FRESH, IN_L, IN_N, IN_O, IN_W, JOINED, TWO, ONE = range(8)
-WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CACHED_PIECES = 800_000
 CHARS_AT_ONCE = 1 << 20
 
@@ -54,12 +51,18 @@ def automaton() -> tuple[np.ndarray, np.ndarray]:
     return step.ravel(), cut.ravel()
 
 
-@cache
 def code_point_classes() -> np.ndarray:
-    """Letter, number, white space (as ``SPACE_RUN``) or other, for every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
-    table[WHITE_SPACE] = SPACE_RUN
+    """Letter, number, white space (as ``SPACE_RUN``) or other, for every code point.
+
+    The tokenizer's library says which is which, as its tables know letters that Python's may not know yet.
+    """
+    table = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([b]): b for b in range(256)}
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE_RUN)):
+        finder = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(finder.encode_ordinary(every)).decode()  # the parts that match, one id a byte
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -125,10 +128,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes texts to token ids and back; made once per task from a vocabulary."""
+    """Encodes texts to token ids and back; made once per task from a vocabulary and, if at hand, the ``code_point_classes``."""
 
-    def __init__(self, ranks: dict[bytes, int], dtype: str = "<u4"):
-        self.tables = code_point_classes(), *automaton()
+    def __init__(self, ranks: dict[bytes, int], dtype: str = "<u4", classes: np.ndarray | None = None):
+        self.tables = code_point_classes() if classes is None else classes, *automaton()
         self.cache, self.dtype = PieceCache(ranks, dtype), dtype
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -184,11 +187,12 @@ def encoded(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
     file of a fixed size, sent to the executors as a broadcast.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    sent = spark.sparkContext.broadcast((read_ranks(vocabulary), code_point_classes()))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        ranks, classes = sent.value
+        encoder = Encoder(ranks, classes=classes)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             rows = []

@@ -164,12 +164,12 @@ def filter_slices(counted: DataFrame, size: int) -> DataFrame:
     return counted.groupBy("slice").applyInArrow(fill, "slice int, bits binary")
 
 
-def build_filter(counted: DataFrame, size: int) -> Filter:
-    """The whole filter in memory."""
+def build_filter(counted: DataFrame, size: int) -> np.ndarray:
+    """The bytes of all slices of the filter in memory."""
     slices = np.zeros((SLICES, size // 8), np.uint8)
     for row in filter_slices(counted, size).toLocalIterator():
         slices[row.slice] = np.frombuffer(row.bits, np.uint8)
-    return Filter(size, slices)
+    return slices
 
 
 def totals(counted: DataFrame) -> tuple[int, int]:
@@ -318,6 +318,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     table, spark = word_table(counted, distinct, max_table_mb), docs.sparkSession
     size = slice_size(counted)
     fits = size * SLICES <= max_filter_mb << 23
+    # Plain arrays: workers can read them without this package.
     sent = spark.sparkContext.broadcast((build_filter(counted, size) if fits else None, table))
     whole = max(total + 0.5 * (distinct + 1), 1.0)
 
@@ -339,10 +340,10 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
                                           ["row", "id", "n_tokens", "score", "known", "logs"][:2 + len(columns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, model = WordHasher(), Filter(size, sent.value[0])
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                yield score_part(batch.slice(first, 1000), sent.value[0], hasher)
+                yield score_part(batch.slice(first, 1000), model, hasher)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shape = f"row bigint, id {kind}, n_tokens bigint, score double"

@@ -108,14 +108,15 @@ def first_codebooks(vectors: DataFrame, id_col: str, vector_col: str, parts: int
 
 def refined(vectors: DataFrame, vector_col: str, books: Codebooks) -> Codebooks:
     """Codebooks whose entries are the means, rounded down, of the parts nearest to them; unused entries stay."""
-    sent = vectors.sparkSession.sparkContext.broadcast(books)  # as many entries as the codebooks have
+    sent = vectors.sparkSession.sparkContext.broadcast(vars(books))  # as many entries as the codebooks have
     parts, size, width = books.entries.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Orchard(sent.value)
+        own = Codebooks(**sent.value)  # sent as plain fields: workers can read them without this package
+        search = Orchard(own)
         sums = np.zeros((parts * size, width + 1), object)
         for batch in batches:
-            x = sent.value.cut(batch.column(0))[1]
+            x = own.cut(batch.column(0))[1]
             slot = (search(x)[0] + np.arange(parts) * size).ravel()
             order = np.argsort(slot, kind="stable")
             used, starts = np.unique(slot[order], return_index=True)
@@ -155,14 +156,15 @@ def encode(vectors: DataFrame, books: Codebooks, vector_col: str = "embedding")
     too large for exact distances (at 64 components, over 740,000 or so) count as
     that limit.  An empty table gives no rows.  The new columns replace columns of their names.
     """
-    sent = vectors.sparkSession.sparkContext.broadcast(books)  # as many entries as the codebooks have
+    sent = vectors.sparkSession.sparkContext.broadcast(vars(books))  # as many entries as the codebooks have
     others = [c for c in vectors.columns if c.lower() not in {vector_col.lower(), "code", "error"}]
     names = [f"c{k}" for k in range(len(others))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Orchard(sent.value) if sent.value.entries.size else None
+        own = Codebooks(**sent.value)
+        search = Orchard(own) if own.entries.size else None
         for batch in batches:
-            rows, x = sent.value.cut(batch.column("vector")) if search else (np.zeros(0, np.int64), None)
+            rows, x = own.cut(batch.column("vector")) if search else (np.zeros(0, np.int64), None)
             nearest, distance = search(x) if len(rows) else (np.zeros((0, 1), np.int64), np.zeros((0, 1), np.int64))
             kept = [batch.column(c).take(pa.array(rows)) for c in names]
             codes = pa.array([row.tobytes().hex() for row in nearest.astype(np.uint8)], pa.string())

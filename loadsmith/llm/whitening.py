@@ -171,10 +171,10 @@ def whiten(vectors: DataFrame, fitted: Whitening, id_col: str = "vec_id", vector
     like an empty table.
     """
     length, parts = len(fitted.sums), len(fitted.scales)
-    sent = vectors.sparkSession.sparkContext.broadcast(fitted)  # as large as the vectors' length times the components
+    sent = vectors.sparkSession.sparkContext.broadcast(vars(fitted))  # as large as the vectors' length times the components
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        model = Whitening(**sent.value)  # sent as plain fields: workers can read them without this package
         for batch in batches:
             rows, x = on_grid(batch.column("vector"), length, GRID, LIMIT)
             apart = model.deviations(x)
