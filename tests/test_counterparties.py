@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,13 @@ def test_components_of_a_chain(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
+def test_long_chain_settles_in_few_rounds(spark):
+    nodes = random.Random(5).sample(range(1000), 400)
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    rows = connected_components(edges).collect()
+    assert sorted(r.node for r in rows) == sorted(nodes) and {r.component for r in rows} == {min(nodes)}
+
+
 def test_lookup_is_reused_until_refresh(spark, sf001, tmp_path):
     path = str(tmp_path / "lookup")
     first = c.materialize_preferred_matchcodes(spark, sf001, path)
