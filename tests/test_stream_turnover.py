@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loadsmith.plans.feed import CONTENT_COLUMNS, validate_trade_feed
 from loadsmith.session import new_location
 from loadsmith.sources.tables import read_table
-from loadsmith.streaming.turnover import stream_feed_turnover
+from loadsmith.streaming.turnover import NEVER, accepted, stream_feed_turnover
 
 from .conftest import as_multiset, data_dir
 
@@ -47,3 +48,17 @@ def test_in_parts_with_a_restart(spark):
         if n != 1:  # the second run finds two parts
             got = stream_feed_turnover(spark, root, 3, out=out, source=source, max_files=1)
     assert as_multiset(got.collect()) == plain_turnover(spark, root, 3)
+
+
+def test_rows_of_many_contents_at_once():
+    rng = np.random.default_rng(4)
+    contents = np.sort(rng.integers(0, 50, 400))
+    times = rng.integers(0, 60, 400)
+    times = times[np.lexsort((times, contents))]
+    lasts = np.where(rng.random(51) < 0.5, NEVER, rng.integers(-20, 10, 51))
+    expected, last = [], lasts.copy()
+    for content, time in zip(contents, times):
+        expected.append(last[content] == NEVER or time - last[content] > 7)
+        if expected[-1]:
+            last[content] = time
+    assert accepted(contents, times, lasts, 7).tolist() == expected
