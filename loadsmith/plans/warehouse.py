@@ -38,7 +38,7 @@ def warehouse_outputs(spark: SparkSession, root: str, out: str) -> tuple[dict[st
         read_table(spark, root, "positions"), forwarded, "position_id", "change_seq", CHANGE_VALUES, "update_else_insert"),
         f"{out}/positions"), POSITIONS_SCHEMA)
     plan, unscheduled = schedules.repayment_schedule(positions, POSITION_KEYS)
-    documents = kept(parsed_documents(spark, root), "documents")
+    documents = parsed_documents(spark, root)
     well_formed = documents.where("well_formed")
     snapshots = read_table(spark, root, "cpty_snapshot").join(read_table(spark, root, "load_calendar"), "load_id", "left_semi")
     targets = {
