@@ -9,10 +9,12 @@ from pyspark.sql import types as T
 from ..functions.dates import TIME_TYPES
 from ..operators.nested import FIXING_TYPES, parent_rows, validation_errors
 from ..sources.sinks import read_back, write_table, write_text
-from ..sources.xml import CORRUPT, PARSE_OPTIONS, ROOT_TAG, SCALAR_CHILDREN, body, parse_documents
+from ..sources.xml import CORRUPT, PARSE_OPTIONS, ROOT_TAG, SCALAR_CHILDREN, body, parse_documents, read_xml
 
 DESCRIPTION_COLUMNS = ["currency", "instrumentdata", "idx", "conversionratio", "guaranteedfx", "conversiontype", "basis",
                        "fixingsource", "fixings"]
+BUNDLE_ROW = "delivery"
+BUNDLE_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("document", T.StringType())])
 
 
 def instrument_schema() -> str:
@@ -56,9 +58,25 @@ def read_documents(spark: SparkSession, landing: str) -> DataFrame:
     return files.select("doc_id", F.col("value").alias("payload"))
 
 
-def load_instrument_files(spark: SparkSession, landing: str, deliveries: DataFrame, out: str) -> DataFrame:
+def write_bundles(documents: DataFrame, landing: str) -> None:
+    """Write ``doc_id`` and ``payload`` to bundles: XML files of many documents, one per partition.
+
+    Each document is enclosed in base64, so that broken ones and characters that XML forbids arrive as they are.
+    """
+    enclosed = documents.select("doc_id", F.base64(F.col("payload").cast("binary")).alias("document"))
+    enclosed.write.option("rootTag", "deliveries").option("rowTag", BUNDLE_ROW).xml(landing)
+
+
+def read_bundles(spark: SparkSession, landing: str) -> DataFrame:
+    """The documents of a landing folder of bundles as ``doc_id`` and ``payload``."""
+    rows = read_xml(spark, landing, BUNDLE_ROW, BUNDLE_SCHEMA)
+    return rows.select("doc_id", F.unbase64("document").cast("string").alias("payload"))
+
+
+def load_instrument_files(spark: SparkSession, landing: str, deliveries: DataFrame, out: str, bundled: bool = False) -> DataFrame:
     """Publish the current description of every instrument from its XML files.
 
+    The folder holds a file per document or, if ``bundled``, files of many.
     ``deliveries`` names the ``isin`` and ``received_at`` of every ``doc_id``.
     Of an instrument's valid documents the one received last counts, then the
     highest id, so an invalid document never replaces a valid one.  Invalid
@@ -66,15 +84,16 @@ def load_instrument_files(spark: SparkSession, landing: str, deliveries: DataFra
     written to ``<out>/current``.  Documents without an ISIN describe nothing.
     """
     schema_path = write_text(spark, f"{out}/instrument.xsd", instrument_schema())
-    parsed = parse_documents(read_documents(spark, landing).join(deliveries.select("doc_id", "isin", "received_at"), "doc_id"))
+    documents = (read_bundles if bundled else read_documents)(spark, landing)
+    parsed = parse_documents(documents.join(deliveries.select("doc_id", "isin", "received_at"), "doc_id"))
     ordered = F.when(F.col("well_formed") & ~keeps_schema(F.col("payload"), schema_path),
                      "elements, their order or their attributes differ from the schema")
     reason = F.array_join(F.array_append(validation_errors(parsed), ordered), "; ")  # skips a NULL
     path = write_table(parent_rows(parsed.withColumn("reason", reason), ["doc_id", "isin", "received_at", "payload", "reason"]),
                        f"{out}/checked")
-    documents = spark.read.parquet(path)
-    write_table(documents.where("reason <> ''").select("doc_id", "isin", "received_at", "payload", "reason"), f"{out}/quarantine")
+    checked = spark.read.parquet(path)
+    write_table(checked.where("reason <> ''").select("doc_id", "isin", "received_at", "payload", "reason"), f"{out}/quarantine")
     newest = F.max(F.struct("received_at", "doc_id", *DESCRIPTION_COLUMNS)).alias("d")
-    current = (documents.where("reason = '' AND isin IS NOT NULL").groupBy(F.upper("isin").alias("isin")).agg(newest)
+    current = (checked.where("reason = '' AND isin IS NOT NULL").groupBy(F.upper("isin").alias("isin")).agg(newest)
                .select("isin", "d.doc_id", "d.received_at", *[f"d.{c}" for c in DESCRIPTION_COLUMNS]))
     return read_back(spark, write_table(current, f"{out}/current"), current.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from loadsmith.plans.instrument_files import load_instrument_files
+from loadsmith.plans.instrument_files import load_instrument_files, read_bundles, write_bundles
 from loadsmith.session import new_location
 
 FIXING = "<fixing><type>Spot</type><time><value>20240101</value><type>date</type><timezone>UTC</timezone></time><value>1</value></fixing>"
@@ -50,3 +50,23 @@ def test_newest_valid_document_counts(spark):
     good = lambda text: f"<underlying><currency>{text}</currency></underlying>"
     current, _ = load(spark, [("a1", good("old")), ("A1", good("new")), ("a1", BAD["wrong order"]), (None, good("nobody"))])
     assert [(r.isin, r.doc_id, r.currency, r.fixings) for r in current.collect()] == [("A1", 1, "new", 0)]
+
+
+def test_bundles_hold_any_document_unchanged(spark, tmp_path):
+    texts = [*GOOD.values(), *BAD.values(), " \r\n<a>\t</a>\r ", "\x00\x1e]]></document></delivery>", "&amp;&#13;<![CDATA[x]]>"]
+    rows = sorted(enumerate(texts))
+    write_bundles(spark.createDataFrame(rows, "doc_id bigint, payload string").coalesce(1), str(tmp_path / "bundles"))
+    assert len(list(tmp_path.glob("bundles/part-*"))) == 1
+    assert sorted(map(tuple, read_bundles(spark, str(tmp_path / "bundles")).collect())) == rows
+
+
+def test_bundles_load_like_single_files(spark):
+    documents = [(f"I{n}", text) for n, text in enumerate([*GOOD.values(), *BAD.values()])]
+    single, rejected = load(spark, documents)
+    out = new_location(spark, "files")
+    table = spark.createDataFrame([(n, isin, dt.datetime(2024, 1, 1) + dt.timedelta(days=n), text) for n, (isin, text) in enumerate(documents)],
+                                  "doc_id bigint, isin string, received_at timestamp_ntz, payload string")
+    write_bundles(table, f"{out}/landing")
+    assert sorted(load_instrument_files(spark, f"{out}/landing", table, out, bundled=True).collect()) == sorted(single.collect())
+    reasons = lambda rows: sorted((r.doc_id, r.reason) for r in rows.collect())
+    assert reasons(spark.read.parquet(f"{out}/quarantine")) == reasons(rejected)
