@@ -138,6 +138,24 @@ def test_fuzzy_lines_are_found_at_any_length(spark):
     assert len(sizes) == 2 * len(pairs) and set(sizes.values()) == {2}
 
 
+def test_fuzzy_lines_with_typos_in_half_of_the_words(spark):
+    rng = random.Random(8)
+    letter = lambda: rng.choice("abcdefghijklmnop")
+    pairs = []
+    for _ in range(40):  # made-up words, some misspelt on purpose
+        words = ["".join(letter() for _ in range(7)) for _ in range(rng.randint(12, 50))]
+        other = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 2):
+            k = rng.randrange(7)
+            other[at] = words[at][:k] + "z" + words[at][k + 1:]
+        pairs.append((" ".join(words), " ".join(other)))
+    docs = spark.createDataFrame([(i, "\n".join(pair)) for i, pair in enumerate(pairs)], "doc_id long, text string")
+    groups: dict = {}
+    for r in line_dedup.fuzzy_lines(docs).collect():
+        groups.setdefault(r.group_id, []).append(r.doc_id)
+    assert sorted(groups.values()) == [[i, i] for i in range(len(pairs))]
+
+
 def test_fuzzy_lines_at_the_limit_and_beside_reordered_ones(spark):
     words = [f"{a}{b}word" for a in "abcde" for b in "klmno"]
     line, near = " ".join(words), " ".join([*words[:-1], "other"])
