@@ -9,6 +9,10 @@ pairs, so two kinds of relations are used to skip work:
   compared exactly, and sets linked this way need no further links among each other.  An index list holds one block per head, with the ranges of
   sizes and positions of the sets in it.  Blocks whose ranges exclude each
   other are skipped whole.
+* Every head is first compared with the few others that seem nearest to it.
+  Links join the parts that are linked already, and heads of one part aren't
+  compared any more.  A dense group thus needs some comparisons per head, not
+  one per pair.
 * The overlap of two heads is computed once.  The answers of their members
   follow from it: members differ from their heads in known numbers of n-grams,
   which bounds their overlap.  Only members of unlinked heads that could still
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -36,6 +40,7 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SLOT_BITS, BLOCK_BITS = 23, 18  # counters of n-grams by hash, a fixed number of them, and how many of them make a row
 MIN_HASHES = 6
 HEAD_SHARE = 20  # a head lacks at most one in so many n-grams of a member, so that its answers say much about the member's
+NEAREST = 4  # how many of the nearest others a head is compared with before the rest
 
 
 def ngram_set(text: str | None, words: int, hasher: WordHasher) -> np.ndarray:
@@ -145,6 +150,16 @@ def alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (n_a.cast("long") + n_b) * percent
 
 
+def groups_apart(bits_a: str, bits_b: str) -> Column:
+    """How many groups of n-grams have an odd number in one set only; each holds an n-gram that the other set lacks."""
+    return sum(F.bit_count(F.col(bits_a)[k].bitwiseXOR(F.col(bits_b)[k])) for k in range(4))
+
+
+def near_enough(apart: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough if they differ in at least ``apart`` n-grams; ``sizes`` is the sum of theirs."""
+    return apart * (100 + percent) <= sizes * (100 - percent)
+
+
 def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """Pairs ``a`` and ``b`` of set numbers with the size of their intersection, ``shared``, and their sizes ``n_a`` and ``n_b``."""
     wanted = stored(sets.select("set", "key", "digest").join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set"), "wanted_sets")
@@ -164,9 +179,12 @@ def similar_leads(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     marked = sets.select("set", "n", F.posexplode("marks").alias("k", "mark"))
     leads = marked.groupBy("k", "mark").agg(F.min(F.struct(F.xxhash64("set", "k").alias("order"), "set", "n")).alias("lead"),
                                             F.count(F.lit(1)).alias("size")).where("size > 1")
-    pairs = stored(marked.join(leads, ["k", "mark"]).where(F.col("set") != F.col("lead.set"))
-                   .where(alike(F.least("n", "lead.n"), F.col("n"), F.col("lead.n"), percent))
-                   .select(F.col("set").alias("a"), F.col("lead.set").alias("b")).distinct(), "lead_candidates")
+    found = (marked.join(leads, ["k", "mark"]).where(F.col("set") != F.col("lead.set"))
+             .where(alike(F.least("n", "lead.n"), F.col("n"), F.col("lead.n"), percent))
+             .select(F.col("set").alias("a"), F.col("lead.set").alias("b"), (F.col("n") + F.col("lead.n")).alias("sizes")).distinct())
+    side = lambda x: sets.select(F.col("set").alias(x), F.col("bits").alias(f"bits_{x}"))
+    pairs = stored(found.join(side("a"), "a").join(side("b"), "b").where(near_enough(groups_apart("bits_a", "bits_b"), F.col("sizes"), percent))
+                   .select("a", "b"), "lead_candidates")
     return stored(compared(pairs, sets, docs, words).where(alike(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
                   .select("a", "b", (F.col("n_a") - F.col("shared")).alias("extra"), "n_a", (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("apart")), "similar_leads")
 
@@ -182,7 +200,7 @@ def heads(sets: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def head_pairs(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of heads not linked yet whose members may be similar, by the blocks of the index."""
+    """Pairs ``a`` < ``b`` of heads not linked yet whose members may be similar, by the blocks of the index, and how far they seem ``apart``."""
     entries = (sets.select("set", "n", F.posexplode("first").alias("place", "gram"))
                .join(members.select("set", "head", "part", "apart"), "set").select("gram", "head", "part", "n", "apart", (F.col("n") - F.col("place")).alias("left")))
     several = stored(entries.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"))
@@ -194,19 +212,36 @@ def head_pairs(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     b = blocks.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("head", "part", "least", "most", "left", "apart", "bits")])
     # From the first n-gram that two sets share, at most the rest of the shorter rest is shared.
     enough = alike(F.least("left_a", "left_b", "most_a", "most_b"), F.col("least_a"), F.col("least_b"), percent)
-    # Groups with an odd number in one set only hold an n-gram that the other set lacks.
-    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(4)) - F.col("apart_a") - F.col("apart_b")
-    enough &= apart * (100 + percent) <= (F.col("most_a") + F.col("most_b")) * (100 - percent)
+    apart = groups_apart("bits_a", "bits_b")
+    enough &= near_enough(apart - F.col("apart_a") - F.col("apart_b"), F.col("most_a") + F.col("most_b"), percent)
     return stored(a.join(b, "gram").where((F.col("part_a") != F.col("part_b")) & (F.col("head_a") < F.col("head_b")) & enough)
-                  .select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct(), "head_pairs")
+                  .select(F.col("head_a").alias("a"), F.col("head_b").alias("b"), apart.alias("apart")).distinct(), "head_pairs")
+
+
+def nearest(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` in which one head is among those that seem nearest to the other."""
+    place = F.row_number().over(Window.partitionBy("head").orderBy("apart", F.xxhash64("a", "b")))
+    return (pairs.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("head")).withColumn("place", place)
+            .where(F.col("place") <= NEAREST).select("a", "b").distinct())
+
+
+def with_parts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of sets that lie in different parts, with ``part_a`` and ``part_b``."""
+    side = lambda x: members.select(F.col("set").alias(x), F.col("part").alias(f"part_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where("part_a <> part_b")
+
+
+def joined_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with the parts joined that links ``a`` to ``b`` lead between."""
+    between = stored(with_parts(links, members).select(F.col("part_a").alias("src"), F.col("part_b").alias("dst")).distinct(), "part_links")
+    parts = connected_components(between).withColumnRenamed("node", "part")
+    return stored(members.join(parts, "part", "left").withColumn("part", F.coalesce("component", "part")).drop("component"), "joined_parts")
 
 
-def member_pairs(judged: DataFrame, members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def member_pairs(judged: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of unlinked heads that may be similar, by the heads' overlap and their own differences."""
     groups = members.groupBy("head").agg(F.max("extra").alias("extra"), F.min("n").alias("n"))
-    part = members.select(F.col("set").alias("head"), "set").join(parts.withColumnRenamed("node", "set"), "set", "left").select(
-        "head", F.coalesce("component", "set").alias("part"))
-    info = stored(groups.join(part, "head"), "head_groups")
+    info = stored(groups.join(members.select(F.col("set").alias("head"), "part"), "head"), "head_groups")
     side = lambda x: info.select(*[F.col(c).alias(f"{c}_{x}") for c in ("extra", "part")], F.col("n").alias(f"least_{x}"), F.col("head").alias(x))
     open_ = (judged.join(side("a"), "a").join(side("b"), "b").where("part_a <> part_b and extra_a + extra_b > 0")
              .where(alike(F.col("shared") + F.col("extra_a") + F.col("extra_b"), F.col("least_a"), F.col("least_b"), percent))
@@ -236,14 +271,17 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   .withColumn("set", F.monotonically_increasing_id()), "ordered_sets")
     leads = similar_leads(sets, table, words, percent)
     members = heads(sets, leads)
-    judged = stored(compared(head_pairs(sets, members, percent), sets, table, words), "judged_pairs")
     linked = alike(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)
-    links = stored(leads.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-                   .unionByName(judged.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst"))), "set_links")
-    more = compared(member_pairs(judged.where(~linked), members, connected_components(links), percent), sets, table, words).where(linked)
-    parts = connected_components(links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
-    named = sets.select("set", "digest").join(firsts, "digest").join(parts.withColumnRenamed("node", "set"), "set", "left").select(
-        "digest", "least", F.coalesce("component", "set").alias("part"))
+    pairs = head_pairs(sets, members, percent)
+    near = stored(nearest(pairs), "nearest_pairs")
+    first = stored(compared(near, sets, table, words), "judged_nearest")
+    members = joined_parts(members, first.where(linked))
+    rest = stored(with_parts(pairs.join(near, ["a", "b"], "left_anti"), members).select("a", "b"), "other_pairs")
+    others = stored(compared(rest, sets, table, words), "judged_pairs")
+    members = joined_parts(members, others.where(linked))
+    more = compared(member_pairs(first.unionByName(others).where(~linked), members, percent), sets, table, words).where(linked)
+    members = joined_parts(members, more)
+    named = sets.select("set", "digest").join(firsts, "digest").join(members.select("set", "part"), "set")
     groups = named.groupBy("part").agg(F.min("least").alias("component_id"))
     labels = stored(named.join(groups, "part").groupBy("digest").agg(F.min("component_id").alias("component_id")), "set_groups")
     return marks.join(labels, "digest", "left").select(

@@ -59,6 +59,23 @@ def test_members_are_compared_when_their_heads_are_not_similar(spark):
     assert {r.doc_id: r.component_id for r in got} == least
 
 
+def test_dense_groups_need_few_comparisons(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = []
+    for i in range(150):  # made-up words, with four of them replaced: about the least similarity that links two texts
+        words = [f"w{k}" for k in range(320)]
+        for at in rng.sample(range(320), 4):
+            words[at] = f"x{i}_{at}"
+        rows.append((i, " ".join(words), "", "", ""))
+    counts, compared = [], jaccard_join.compared
+    monkeypatch.setattr(jaccard_join, "compared", lambda pairs, *rest: counts.append(pairs.count()) or compared(pairs, *rest))
+    got = jaccard_join.similar_sets(spark.createDataFrame(rows, SHAPE)).collect()
+    sets = {r[0]: gram_set(r[1]) for r in rows}
+    least = components(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    assert {r.doc_id: r.component_id for r in got} == least
+    assert sum(counts) <= 12 * len(rows), counts
+
+
 def test_no_ids_and_no_rows(spark):
     assert jaccard_join.similar_sets(spark.createDataFrame([], SHAPE)).collect() == []
     rows = [(None, "a b", "", "", ""), (None, "a  b", "", "", ""), (4, "A b", "", "", ""), (None, "c", "", "", "")]
